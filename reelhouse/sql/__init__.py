@@ -1,0 +1,19 @@
+"""DuckDB SQL that states what some queries return, one ``<query>.sql`` file each.
+
+The SQL runs over the catalog tables registered as views under their own names.
+The tests compare each query's Spark result with its SQL.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def load(name: str) -> str:
+    return (HERE / f"{name}.sql").read_text()
+
+
+def load_all() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
