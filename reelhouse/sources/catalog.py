@@ -77,7 +77,9 @@ class Catalog:
                 raise FileNotFoundError(f"table {name} is absent")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
-        if schema is not None:
+        # Stored tables are read with their declared schema; versions this catalog
+        # wrote carry their own exact types (a retyped table keeps its new ones).
+        if schema is not None and paths[0] == self.source_path(name):
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
@@ -102,11 +104,21 @@ class Catalog:
         self.created.append(path)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to ``name`` without rewriting what is there."""
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` without rewriting what is there; returns
+        the appended rows as read back."""
         path = self._next_path(name, "append")
-        schema = SCHEMAS.get(name)
-        if schema is not None:
-            df = df.select(*[df[c] for c in self.spark.createDataFrame([], schema).columns])
+        if self.has(name):
+            current = self.read(name)
+            df = df.select(*[df[c].cast(current.schema[c].dataType).alias(c) for c in current.columns])
         df.write.mode("errorifexists").parquet(path)
         self.created.append(path)
+        return self.spark.read.parquet(path)
+
+    def table_names(self) -> list[str]:
+        """Every table present in the source or work folder."""
+        names = {n[: -len(".parquet")] for n in files.list_names(self.spark, self.source)
+                 if n.endswith(".parquet")}
+        if self.work:
+            names |= {n for n in files.list_names(self.spark, self.work) if self._versions(n)}
+        return sorted(n for n in names if self.has(n))
