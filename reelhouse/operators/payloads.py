@@ -92,17 +92,19 @@ def latest_season(details: DataFrame) -> DataFrame:
             .select("tv_id", "best.season_number", "best.air_date"))
 
 
-def _members(latest: DataFrame, field: str, limit: int | None, parent: str) -> DataFrame:
+def _members(latest: DataFrame, field: str, limit: int | None, parent: str,
+             keep: list[str] = ()) -> DataFrame:
     members = F.from_json(F.col("payload"), CREDITS_SCHEMA)[field]
     if limit is not None:
         members = F.slice(members, 1, limit)
-    return latest.select(F.col("id").alias(parent), F.posexplode(members).alias("position", "m"))
+    return latest.select(F.col("id").alias(parent), *keep, F.posexplode(members).alias("position", "m"))
 
 
-def movie_cast_rows(latest: DataFrame) -> DataFrame:
-    """Every cast element of each 200 credit response, in array order."""
-    rows = _members(latest, "cast", None, "movie_id")
-    return rows.select(
+def movie_cast_rows(latest: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Every cast element of each 200 credit response, in array order; ``keep`` names
+    response columns to carry along."""
+    rows = _members(latest, "cast", None, "movie_id", keep)
+    return rows.select(*keep,
         "movie_id", F.col("position").cast("int"), F.col("m.id").alias("person_id"), "m.name",
         "m.credit_id", "m.character", F.col("m.order").alias("cast_order"), "m.gender",
         "m.profile_path", "m.known_for_department", "m.popularity", "m.original_name", "m.cast_id",

@@ -136,7 +136,7 @@ def tv_crew_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
 def tv_cast_crew_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Build the show credit table of latest-season cast in six creative departments."""
     cat = open_catalog(spark, root, "tv-cast-crew")
-    work = cat.replace("worklist_tv_show_cast_crew", cat.read("tv_shows").select("id").distinct())
+    work = cat.replace("_worklist_tv_show_cast_crew", cat.read("tv_shows").select("id").distinct())
     _, rows = R.credit_rows(cat, "tv_show_cast_crew", work, run_ts, P.CREATIVE_DEPARTMENTS)
     keys = ["tv_id", "person_id", "credit_id"]
     out = cat.replace("tv_show_cast_crew", M.dedup_latest(rows, keys))
@@ -160,7 +160,7 @@ def cast_null_backfill(spark: SparkSession, root: str) -> DataFrame:
                                ["credit_id", "character", "cast_order", "cast_id"])
     out = cat.replace("tv_show_cast", M.dedup_earliest(patched))
     after = Q.duplicate_excess(out).withColumn("stage", F.lit("after"))
-    cat.replace("backfill_report", before.unionByName(after))
+    cat.replace("_backfill_report", before.unionByName(after))
     return out
 
 
@@ -230,7 +230,7 @@ def credit_dedup(spark: SparkSession, root: str, table: str = "movie_cast") -> D
     """Keep per credit key the most recently inserted row."""
     cat = open_catalog(spark, root, "credit-dedup")
     removed = R.dedup_credit_table(cat, table)
-    cat.replace("dedup_report", spark.createDataFrame([(table, removed)], "table_name STRING, removed BIGINT"))
+    cat.replace("_dedup_report", spark.createDataFrame([(table, removed)], "table_name STRING, removed BIGINT"))
     return cat.read(table)
 
 
@@ -262,8 +262,8 @@ def clean_release_dates(spark: SparkSession, root: str, all_invalid: bool = Fals
     cat = open_catalog(spark, root, "clean-dates")
     out = cat.replace("legacy_movies", Q.clean_dates(cat.read("legacy_movies"), "release_date", all_invalid))
     report = Q.date_health(out, "release_date")
-    cat.replace("clean_dates_report", report)
-    cat.replace("clean_dates_top_invalid", Q.top_invalid_dates(out))
+    cat.replace("_clean_dates_report", report)
+    cat.replace("_clean_dates_top_invalid", Q.top_invalid_dates(out))
     return out
 
 

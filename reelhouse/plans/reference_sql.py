@@ -1,8 +1,6 @@
-"""DuckDB SQL that states what some queries return, one ``<query>.sql`` file each.
-
-The SQL runs over the catalog tables registered as views under their own names.
-The tests compare each query's Spark result with its SQL.
-"""
+"""DuckDB SQL stating what some queries return, one ``<query>.sql`` file each beside
+the plan modules.  The SQL runs over the catalog tables registered as views under
+their own names; the tests compare each query's Spark result with it."""
 
 from __future__ import annotations
 

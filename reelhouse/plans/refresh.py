@@ -73,18 +73,18 @@ def record_ledger(cat: Catalog, step: str, statuses: DataFrame, run_ts: dt.datet
 def record_skipped(cat: Catalog, step: str, statuses: DataFrame, run_ts: dt.datetime) -> None:
     """The reject list: ids whose lookup failed or gave nothing usable."""
     bad = statuses.where(F.col("status") != 200)
-    cat.append("skipped_ids", bad.select(F.lit(step).alias("step"), "id", F.col("status").cast("int"),
+    cat.append("_skipped_ids", bad.select(F.lit(step).alias("step"), "id", F.col("status").cast("int"),
                                          _ts(run_ts).alias("recorded_at")))
 
 
 def record_nulls(cat: Catalog, step: str, batch: DataFrame, run_ts: dt.datetime) -> None:
     """NULL counts per column of the rows a step applied."""
     profile = Q.null_profile(batch, step)
-    cat.append("null_reports", profile.withColumn("recorded_at", _ts(run_ts)))
+    cat.append("_null_reports", profile.withColumn("recorded_at", _ts(run_ts)))
 
 
 def _fix_worklist(cat: Catalog, step: str, ids: DataFrame) -> DataFrame:
-    return cat.replace(f"worklist_{step}", ids.select("id"))
+    return cat.replace(f"_worklist_{step}", ids.select("id"))
 
 
 # ----- discovery ------------------------------------------------------------------------
@@ -132,7 +132,7 @@ def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed
     spec = DETAIL_SPECS[table]
     work = _fix_worklist(cat, spec["step"], details_worklist(cat, table, n, seed))
     latest = latest_responses(cat.read("api_responses"), spec["endpoint"]).join(work, "id", "left_semi")
-    statuses = cat.replace(f"statuses_{spec['step']}", _statuses(work, latest))
+    statuses = cat.replace(f"_statuses_{spec['step']}", _statuses(work, latest))
     ok = latest.where((F.col("status") == 200) & F.col("payload").isNotNull())
     flat = P.movie_details_rows(ok) if table == "movies" else P.tv_details_rows(ok)
     attributes = [c for c in columns_of(table) if c not in ("id", "inserted_at", "updated_at")]
@@ -227,7 +227,7 @@ def credits_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed
     """Flatten landed credits for parents without any, append, deduplicate."""
     work = _fix_worklist(cat, table, credits_worklist(cat, table, n, seed))
     statuses, rows = credit_rows(cat, table, work, run_ts)
-    statuses = cat.replace(f"statuses_{table}", statuses)
+    statuses = cat.replace(f"_statuses_{table}", statuses)
     added = cat.append(table, rows)
     rows_written = added.count()
     dedup_credit_table(cat, table)

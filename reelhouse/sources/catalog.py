@@ -10,6 +10,9 @@ Layout under the work folder::
     <work>/<table>/00001-full/     a complete new version of the table
     <work>/<table>/00002-append/   rows appended to the version before it
 
+Tables whose names start with '_' are a job's own working tables (worklists, status
+lists, reports); they are not listed among the catalog's tables.
+
 A version counts once Spark has committed it (``_SUCCESS`` present), so a job that
 stops half-way leaves the previous state readable and can simply be rerun; the
 version numbers are read back from disk, so a new process resumes where an old one
@@ -18,12 +21,19 @@ stopped.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources import files
 from reelhouse.sources.schemas import SCHEMAS
 
 
+def _base_name(name: str) -> str:
+    """A table name without a trailing _YYYYMMDD_HHMMSS snapshot stamp."""
+    return re.sub(r"_\d{8}_\d{6}$", "", name)
+
+
 class Catalog:
     """Tables of one catalog, by name.
 
@@ -116,9 +126,12 @@ class Catalog:
         return self.spark.read.parquet(path)
 
     def table_names(self) -> list[str]:
-        """Every table present in the source or work folder."""
+        """The catalog's tables present: its declared tables in the source folder
+        (other data sets sharing the folder are not part of it) and every table
+        written to the work folder."""
         names = {n[: -len(".parquet")] for n in files.list_names(self.spark, self.source)
                  if n.endswith(".parquet")}
+        names = {n for n in names if _base_name(n) in SCHEMAS}
         if self.work:
             names |= {n for n in files.list_names(self.spark, self.work) if self._versions(n)}
-        return sorted(n for n in names if self.has(n))
+        return sorted(n for n in names if not n.startswith("_") and self.has(n))
