@@ -64,7 +64,7 @@ def keyed_fetch(spark: SparkSession, root: str) -> DataFrame:
     """
     cat = Catalog(spark, root)
     work = R.details_worklist(cat, "movies")
-    latest = latest_responses(cat.read("api_responses"), "movie_details")
+    latest = latest_responses(cat.read("api_responses"), "movie_details", work)
     return work.join(latest.select("id", "status", "attempts", "payload"), "id", "left").select(
         F.lit("movie_details").alias("endpoint"), "id", F.coalesce("status", F.lit(0)).alias("status"),
         F.coalesce("attempts", F.lit(0)).alias("attempts"), "payload")

@@ -131,7 +131,7 @@ def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed
     """Fill blank entries from their latest detail lookup; delete failed ones."""
     spec = DETAIL_SPECS[table]
     work = _fix_worklist(cat, spec["step"], details_worklist(cat, table, n, seed))
-    latest = latest_responses(cat.read("api_responses"), spec["endpoint"]).join(work, "id", "left_semi")
+    latest = latest_responses(cat.read("api_responses"), spec["endpoint"], work)
     statuses = cat.replace(f"_statuses_{spec['step']}", _statuses(work, latest))
     ok = latest.where((F.col("status") == 200) & F.col("payload").isNotNull())
     flat = P.movie_details_rows(ok) if table == "movies" else P.tv_details_rows(ok)
@@ -140,6 +140,9 @@ def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed
     batch = (flat.where(F.col("id").isNotNull()).groupBy("id")
              .agg(F.max_by(F.struct(*attributes), F.struct("fetched_at", "request_id")).alias("a"))
              .select("id", *[F.col(f"a.{c}").alias(c) for c in attributes]))
+    # The batch feeds the table update, the applied count and the NULL report; stored
+    # once, the payloads are parsed once.
+    batch = cat.replace(f"_batch_{spec['step']}", batch)
     current = cat.read(table)
     updated = M.update_from_batch(current, batch, attributes, run_ts)
     dead = statuses.where((F.col("status") != 200) & (F.col("status") != 0))
@@ -175,8 +178,8 @@ def season_choice(responses: DataFrame, shows: DataFrame) -> DataFrame:
     """Per show in ``shows``: its final status and, when usable, the chosen season's
     credit payload.  Status is that of the season credits when a season was chosen,
     else the detail lookup's when it failed, else 0 (nothing usable)."""
-    details = latest_responses(responses, "tv_details").join(shows, "id", "left_semi")
-    seasons = latest_responses(responses, "season_credits").join(shows, "id", "left_semi")
+    details = latest_responses(responses, "tv_details", shows)
+    seasons = latest_responses(responses, "season_credits", shows)
     chosen = P.season_responses(details, seasons)
     per_show = (shows.join(details.select("id", F.col("status").alias("d_status")), "id", "left")
                 .join(chosen.select(F.col("tv_id").alias("id"), F.col("season_number").alias("s_no"),
@@ -193,7 +196,7 @@ def credit_rows(cat: Catalog, table: str, work: DataFrame, run_ts: dt.datetime,
     """(statuses per worklist id, new credit rows shaped like ``table``)."""
     responses = cat.read("api_responses")
     if table.startswith("movie_"):
-        latest = latest_responses(responses, "movie_credits").join(work, "id", "left_semi")
+        latest = latest_responses(responses, "movie_credits", work)
         statuses = _statuses(work, latest)
         ok = latest.where((F.col("status") == 200) & F.col("payload").isNotNull())
         rows = P.movie_cast_rows(ok) if table == "movie_cast" else P.movie_crew_rows(ok)

@@ -46,6 +46,11 @@ class Catalog:
         self.source = source.rstrip("/")
         self.work = work.rstrip("/") if work else None
         self.created: list[str] = []
+        # Listings are remembered per table: the work folder is written only through
+        # this object (which forgets a table's listing when it writes it) and the
+        # source folder only read, so a listing stays true until then.
+        self._listed: dict[str, list[tuple[int, str, str]]] = {}
+        self._in_source: dict[str, bool] = {}
 
     # ----- reading -------------------------------------------------------------
     def source_path(self, name: str) -> str:
@@ -54,6 +59,8 @@ class Catalog:
     def _versions(self, name: str) -> list[tuple[int, str, str]]:
         if not self.work:
             return []
+        if name in self._listed:
+            return self._listed[name]
         base = f"{self.work}/{name}"
         out = []
         for entry in files.list_names(self.spark, base):
@@ -63,7 +70,13 @@ class Catalog:
             path = f"{base}/{entry}"
             if files.exists(self.spark, f"{path}/_SUCCESS"):
                 out.append((int(seq), kind, path))
-        return sorted(out)
+        self._listed[name] = sorted(out)
+        return self._listed[name]
+
+    def _has_source(self, name: str) -> bool:
+        if name not in self._in_source:
+            self._in_source[name] = files.exists(self.spark, self.source_path(name))
+        return self._in_source[name]
 
     def paths(self, name: str) -> list[str]:
         """Files that make up the current state of ``name``; empty if absent."""
@@ -72,7 +85,7 @@ class Catalog:
         if fulls:
             start = fulls[-1]
             return [path for _, _, path in versions[start:]]
-        base = [self.source_path(name)] if files.exists(self.spark, self.source_path(name)) else []
+        base = [self.source_path(name)] if self._has_source(name) else []
         return base + [path for _, _, path in versions]
 
     def has(self, name: str) -> bool:
@@ -110,7 +123,10 @@ class Catalog:
         path = self._next_path(name, "full")
         if path in self.paths(name):
             raise ValueError("refusing to write a table onto the files it is read from")
-        df.write.mode("errorifexists").parquet(path)
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        finally:
+            self._listed.pop(name, None)
         self.created.append(path)
         return self.read(name)
 
@@ -121,10 +137,27 @@ class Catalog:
         if self.has(name):
             current = self.read(name)
             df = df.select(*[df[c].cast(current.schema[c].dataType).alias(c) for c in current.columns])
-        df.write.mode("errorifexists").parquet(path)
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        finally:
+            self._listed.pop(name, None)
         self.created.append(path)
         return self.spark.read.parquet(path)
 
+    def drop_own(self, name: str) -> bool:
+        """Delete ``name`` if every file of it was written by this catalog in this run;
+        returns whether it was deleted.  Anything else is left in place."""
+        paths = self.paths(name)
+        own = [p for p in paths if p in self.created]
+        if not own or len(own) != len(paths):
+            return False
+        try:
+            for p in own:
+                files.remove_tree(self.spark, p)
+        finally:
+            self._listed.pop(name, None)
+        return True
+
     def table_names(self) -> list[str]:
         """The catalog's tables present: its declared tables in the source folder
         (other data sets sharing the folder are not part of it) and every table

@@ -17,14 +17,20 @@ def _latest_order() -> Column:
     return F.struct(F.col("fetched_at"), (F.col("status") == 200).alias("ok"), F.col("payload"))
 
 
-def latest_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
+def latest_responses(responses: DataFrame, endpoint: str | None = None,
+                     ids: DataFrame | None = None) -> DataFrame:
     """One row per key: its latest response.
 
     ``max_by`` is a plain aggregate, so Spark combines rows map-side before the
     shuffle; a key fetched very often does not load one task with all its rows.
+    With ``ids`` (a frame with an ``id`` column, such as a worklist) only those ids'
+    responses are read into the aggregate: the semi join runs before the shuffle, so
+    a small worklist against a large response history shuffles only its own rows.
     """
     if endpoint is not None:
         responses = responses.where(F.col("endpoint") == endpoint)
+    if ids is not None:
+        responses = responses.join(ids.select("id"), "id", "left_semi")
     cols = [c for c in responses.columns if c not in KEY]
     latest = responses.groupBy(*KEY).agg(
         F.max_by(F.struct(*cols), _latest_order()).alias("r"))
