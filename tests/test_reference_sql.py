@@ -2,11 +2,11 @@
 
 import pytest
 
-from reelhouse.plans import analysis, dashboard, jobs, payload_rows, quality
+from reelhouse.plans import analysis, dashboard, insights, jobs, payload_rows, quality
 from reelhouse.plans.reference_sql import load_all
 from tests.compare import duck_rows, same_rows
 
-MODULES = [dashboard, analysis, quality, payload_rows, jobs]
+MODULES = [dashboard, analysis, insights, quality, payload_rows, jobs]
 SQL = load_all()
 
 
