@@ -193,3 +193,49 @@ def test_export_ids_skip_unusable_lines(spark):
                                "file_name STRING, line_no BIGINT, line STRING")
     got = sorted(r.id for r in export_ids(df).collect())
     assert got == [7, 8, 9]
+
+
+def _responses(seed: int, n: int = 80):
+    rng = random.Random(seed)
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for _ in range(n):
+        rows.append((rng.choice(["movie_details", "season_credits"]), rng.choice([1, 2, 3, 4, None]),
+                     rng.choice([None, 1, 2]), rng.choice([200, 404, 429, None]), rng.randint(1, 3),
+                     rng.choice([None, '{"a": 1}', '{"b": 2}']),
+                     rng.choice([None, base, base + dt.timedelta(hours=1)])))
+    return rows
+
+
+def _latest_brute_force(rows, endpoint, ids):
+    """Per key, the greatest (fetched_at, status is 200, payload), NULLs lowest."""
+    best = {}
+    for r in rows:
+        if r[0] != endpoint or r[1] not in ids:
+            continue
+        key = (r[0], r[1], r[2])
+        rank = ((r[6] is not None, r[6] or dt.datetime.min),
+                (r[3] is not None, r[3] == 200 if r[3] is not None else False),
+                (r[5] is not None, r[5] or ""))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    return sorted((tuple(r) for _, r in best.values()), key=row_key)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_latest_responses_restricted_to_ids(spark, seed):
+    from reelhouse.sources.responses import latest_responses
+    rows = _responses(seed)
+    df = spark.createDataFrame(rows, "endpoint STRING, id BIGINT, season_number INT, status INT, "
+                                     "attempts INT, payload STRING, fetched_at TIMESTAMP_NTZ")
+    ids = spark.createDataFrame([(1,), (3,), (3,), (None,)], "id BIGINT")
+    for endpoint in ("movie_details", "season_credits"):
+        early = latest_responses(df, endpoint, ids)
+        late = latest_responses(df, endpoint).join(ids.distinct(), "id", "left_semi")
+        got = sorted((tuple(r) for r in early.select(*df.columns).collect()), key=row_key)
+        assert got == sorted((tuple(r) for r in late.select(*df.columns).collect()), key=row_key)
+        # Rows tied on every ordering field may resolve to either one, so only the
+        # fields the choice is defined by are compared.
+        def chosen(rs):
+            return sorted(((r[0], r[1], r[2], r[6], r[3] == 200, r[5]) for r in rs), key=row_key)
+        assert chosen(got) == chosen(_latest_brute_force(rows, endpoint, {1, 3}))
