@@ -11,7 +11,10 @@ their places in the plan by their rank among pieces of their length.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,38 +24,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import documents, hash_slice, running_total, stored
+from reelhouse.llm.token_counts import byte_letters
 
 SEQUENCE = 4096
 END = 1
-#: Words whose ids a task remembers before it starts over.
-REMEMBERED = 300_000
+#: Parts of texts whose ids a task remembers before it starts over.
+REMEMBERED = 600_000
 
 
 def word_bpe() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _encoder(tokenizer_path: str):
+    """A function from text to its token ids, as 32-bit numbers.
+
+    White space always ends a word of this tokenizer and has no ids, so a text's ids are
+    those of its parts in a row.  A part of letters and then punctuation goes straight to
+    the word model; any other takes the tokenizer's whole way.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    model = tokenizer.model
+    written = {byte: letter for letter, byte in byte_letters().items()}
+    # Marks that never belong to the word before them.  Signs of special tokens and the
+    # apostrophe do, and two capitals whose lower case depends on more than themselves.
+    marks = "!#$%&()*+,-./:;=?@[\\]^`{}~"
+    other = re.compile("[\u0130\u03A3]")
+    words = {"": b""}
+
+    def word_ids(word: str) -> bytes:
+        letters = word if word.isascii() else "".join(map(written.__getitem__, word.encode()))
+        return array("I", [t.id for t in model.tokenize(letters)]).tobytes()
+
+    def part_ids(part: str) -> bytes:
+        word = part.rstrip(marks)
+        after = part[len(word):]
+        if word.isascii() and (word.isalpha() or not word) or (
+                word.isalpha() and unicodedata.is_normalized("NFC", word) and not other.search(word)):
+            word = word.lower()
+            for known in (word, after):
+                if known not in words:
+                    words[known] = word_ids(known)
+            return words[word] + words[after]
+        return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+    class Parts(dict):
+        def __missing__(self, part: str) -> bytes:
+            found = self[part] = part_ids(part)
+            return found
+
+    parts = Parts()
+
+    def encode(text: str) -> bytes:
+        if len(parts) > REMEMBERED:
+            parts.clear()
+            words.clear()
+            words[""] = b""
+        return b"".join(map(parts.__getitem__, text.replace("\n", " ").split(" ")))
+
+    return encode
+
+
 def _pieces(tokenizer_path: str, length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        known = {"": b""}
-        end = np.array([END], "<u4").tobytes()
+        encode, end = _encoder(tokenizer_path), array("I", [END]).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                # White space always ends a word of this tokenizer and has no ids.
-                words = (text or "").replace("\n", " ").split(" ")
-                new = [w for w in set(words) if w not in known]
-                if new:
-                    if len(known) + len(new) > REMEMBERED:
-                        known = {"": b""}
-                        new = list(set(words) - {""})
-                    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join([known[w] for w in words]) + end
+                ids = encode(text or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start:start + 4 * length]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
@@ -108,17 +149,22 @@ def plan(counts: dict[int, int], room: int = SEQUENCE) -> list[tuple[int, list[i
     return made
 
 
-def _places(made: list[tuple[int, list[int]]]) -> dict[int, np.ndarray]:
-    """Per length, rows of: first rank, first sequence, uses per sequence, offset there."""
-    places, ranks, sequence = {}, Counter(), 0
+def _places(made: list[tuple[int, list[int]]]) -> np.ndarray:
+    """Columns of: length and first rank in one number, first rank, first sequence, uses per
+    sequence, offset there.  They are sorted by the first row."""
+    rows, ranks, sequence = [], Counter(), 0
     for times, chosen in made:
         offset = 0
         for length, uses in sorted(Counter(chosen).items(), reverse=True):
-            places.setdefault(length, []).append((ranks[length], sequence, uses, offset))
+            rows.append((_key(length, ranks[length]), ranks[length], sequence, uses, offset))
             ranks[length] += uses * times
             offset += length * uses
         sequence += times
-    return {length: np.array(rows, np.int64) for length, rows in places.items()}
+    return np.array(sorted(rows), np.int64).reshape(-1, 5).T
+
+
+def _key(length, rank):
+    return length * (1 << 46) + rank
 
 
 def pack(docs: DataFrame, tokenizer_path: str, room: int = SEQUENCE) -> DataFrame:
@@ -135,13 +181,11 @@ def pack(docs: DataFrame, tokenizer_path: str, room: int = SEQUENCE) -> DataFram
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.reset_index(drop=True)
-            batch["sequence_id"] = batch["offset"] = 0
-            for length, rows in batch.groupby("length").groups.items():
-                held, rank = places.value[length], batch.loc[rows, "rank"].to_numpy() - 1
-                first, sequence, uses, offset = held[np.searchsorted(held[:, 0], rank, side="right") - 1].T
-                batch.loc[rows, "sequence_id"] = sequence + (rank - first) // uses
-                batch.loc[rows, "offset"] = offset + (rank - first) % uses * length
+            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy() - 1
+            at = np.searchsorted(places.value[0], _key(length, rank), side="right") - 1
+            _, first, sequence, uses, offset = places.value[:, at]
+            batch["sequence_id"] = sequence + (rank - first) // uses
+            batch["offset"] = offset + (rank - first) % uses * length
             yield batch.drop(columns="rank")
 
     order = F.xxhash64("doc_id", "piece")

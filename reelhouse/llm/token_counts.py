@@ -76,11 +76,15 @@ def count_pieces(automaton: Automaton, word: bytes) -> int:
     return total
 
 
-def byte_vocabulary(path: str) -> list[bytes]:
-    """The pieces of a byte-level tokenizer file, which writes bytes as letters."""
+def byte_letters() -> dict[str, int]:
+    """The bytes that byte-level tokenizers mean by the letters of their files."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {chr(b): b for b in plain} | {
-        chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
+
+
+def byte_vocabulary(path: str) -> list[bytes]:
+    """The pieces of a byte-level tokenizer file."""
+    letters = byte_letters()
     with open(path, encoding="utf-8") as file:
         pieces = json.load(file)["model"]["vocab"]
     return [bytes(map(letters.__getitem__, p)) for p in pieces if all(c in letters for c in p)]
