@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from reelhouse.llm.tables import documents, held_out, labelled_sample
 
 #: Labelled documents that the dictionaries and thresholds are fitted to.
-SAMPLE = 20_000
+SAMPLE = 12_000
+#: Compression level: the lowest that weighs each way to write a window.
+LEVEL = 16
 #: Bytes of each dictionary.
 DICTIONARY = 1 << 17
 #: Toxic documents a piece must help explain to enter the dictionary, and pieces a document needs.
@@ -31,7 +33,7 @@ SUPPORT, EXPLAINED = 4, 3
 #: Ends both dictionaries and starts each window: zstandard stores very short input as it is.
 CARRIER = "abcdefgh" * 2
 #: Windows whose distance a task remembers before it starts over.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Windows over the threshold beyond which more make no difference.
 MOST_HITS = 8
 
@@ -85,16 +87,21 @@ def _dictionary(pieces: list[str]) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        19, source_size=64, dict_size=len(content), write_content_size=0, write_checksum=0, write_dict_id=0)
+        LEVEL, source_size=64, dict_size=len(content), write_content_size=0, write_checksum=0, write_dict_id=0)
     data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=data, compression_params=settings)
 
 
 class Distances:
-    """Distances of a text's windows: bytes that the toxic dictionary saves."""
+    """Distances of a text's windows: bytes that the toxic dictionary saves.
 
-    def __init__(self, ordinary: bytes, toxic: bytes):
+    Distances below ``least`` may come out higher, but stay below it: a window that the
+    ordinary dictionary leaves less than that to save isn't compressed again.
+    """
+
+    def __init__(self, ordinary: bytes, toxic: bytes, least: int = -100):
         self.ordinary, self.toxic, self.known = _compressor(ordinary), _compressor(toxic), {}
+        self.least, self.shortest = least, len(self.toxic.compress(_written(f"{CARRIER} ")))
 
     def of(self, text: str) -> list[int]:
         words = _words(text)
@@ -103,11 +110,14 @@ class Distances:
         for word in words:
             if word not in self.known:
                 self.known[word] = self._window(word)
-        return [self.known[w] for w in words]
+        return list(map(self.known.__getitem__, words))
 
     def _window(self, word: str) -> int:
         data = _written(f"{CARRIER} {word} ")
-        return len(self.ordinary.compress(data)) - len(self.toxic.compress(data))
+        usual = len(self.ordinary.compress(data))
+        if usual - self.shortest < self.least:
+            return usual - self.shortest
+        return usual - len(self.toxic.compress(data))
 
 
 def fit(rows: pd.DataFrame) -> dict:
@@ -160,7 +170,7 @@ def scored(docs: DataFrame, model: dict) -> DataFrame:
     """
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        distances = Distances(model["ordinary"], model["toxic"])
+        distances = Distances(model["ordinary"], model["toxic"], model["threshold"])
         for texts in batches:
             hits = [sum(d >= model["threshold"] for d in distances.of(t or "")) for t in texts]
             yield pd.Series([model["scores"][min(h, MOST_HITS)] for h in hits], dtype="float64")
