@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ MASS_TREES = 5
 #: four standard deviations of the estimate from ``TREES * (DEPTH + 1)`` tokens.
 MARGIN = 0.17
 
-_MIX = np.random.default_rng(11).integers(1, 2**63, size=(2, TREES * (DEPTH + 1)), dtype=np.uint64)
+_MIX = np.random.default_rng(11).integers(1, 2**63, size=(2, TREES * (DEPTH + 1), 1), dtype=np.uint64)
 _MIX[0] |= np.uint64(1)
 
 
@@ -64,11 +65,11 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 def minwise(found: np.ndarray) -> np.ndarray:
     """One minwise token per tree and level."""
-    tokens = np.full(_MIX.shape[1], 2**64 - 1, np.uint64)
-    for start in range(0, len(found), 4096):
-        mixed = found[start:start + 4096, None] * _MIX[0] + _MIX[1]
-        mixed ^= mixed >> np.uint64(32)
-        tokens = np.minimum(tokens, (mixed * np.uint64(0xD6E8FEB86659FD93)).min(axis=0))
+    tokens = np.full(len(_MIX[0]), 2**64 - 1, np.uint64)
+    for start in range(0, len(found), 1024):
+        mixed = _MIX[0] * found[start:start + 1024]
+        mixed += _MIX[1]
+        np.minimum(tokens, mixed.min(axis=1), out=tokens)
     return tokens
 
 
@@ -104,16 +105,38 @@ def _clusters(size: int, alike) -> np.ndarray:
 
 
 def _cells(least: float):
-    def run(node: pd.DataFrame) -> pd.DataFrame:
-        node = node.drop_duplicates(["doc_id", "sketch"]).sort_values("doc_id")
-        ids = node["doc_id"].to_numpy()
-        sketches = np.frombuffer(b"".join(node["sketch"]), np.uint8).reshape(len(ids), -1)
-        part = _clusters(len(ids), lambda i, others: (sketches[others] == sketches[i]).mean(axis=1) >= least)
-        found = []
-        for label in np.flatnonzero(np.bincount(part) > 1):
-            members = np.unique(ids[part == label])
-            found.append(pd.DataFrame({"cell": xxhash.xxh3_64_intdigest(members.tobytes()) >> 1, "doc_id": members}))
-        return pd.concat(found) if found else pd.DataFrame({"cell": [], "doc_id": []}, dtype="int64")
+    def alike_parts(sketches: np.ndarray) -> np.ndarray:
+        if len(sketches) == 2:
+            return np.array([0, 1 - int((sketches[0] == sketches[1]).sum() >= least * sketches.shape[1])])
+        columns = sketches.T.copy()
+
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            same = np.add.reduce(columns[:, i + 1:] == columns[:, i, None], axis=0, dtype=np.uint8)
+            return same[others - i - 1] >= least * len(columns)
+
+        return _clusters(len(sketches), alike)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Nodes arrive one after the other; the last one of a batch may go on in the next.
+        rest = pd.DataFrame()
+        for batch in chain(batches, [None]):
+            rows = rest if batch is None else pd.concat([rest, batch], ignore_index=True)
+            if rows.empty:
+                continue
+            node, ids = rows["node"].to_numpy(), rows["doc_id"].to_numpy()
+            sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(ids), -1)
+            starts = np.append(np.flatnonzero(np.append(True, node[1:] != node[:-1])), len(node))
+            if batch is not None:
+                rest, starts = rows.iloc[starts[-2]:], starts[:-1]
+            cells, members = [], []
+            for start, end in zip(starts[:-1], starts[1:]):
+                part = alike_parts(sketches[start:end]) if end - start > 1 else np.zeros(1, int)
+                for label in np.flatnonzero(np.bincount(part) > 1):
+                    found = np.unique(ids[start:end][part == label])
+                    members.append(found)
+                    cells.append(np.full(len(found), xxhash.xxh3_64_intdigest(found.tobytes()) >> 1, np.int64))
+            if cells:
+                yield pd.DataFrame({"cell": np.concatenate(cells), "doc_id": np.concatenate(members)})
 
     return run
 
@@ -192,9 +215,11 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_hash").agg(
         F.min_by(F.struct("doc_id", "roots", "sketch"), "doc_id").alias("first")).select("set_hash", "first.*"), "classes")
-    cells = stored(_nodes(classes).groupBy("node").applyInPandas(
+    # Most nodes are tiny, so a task gets its nodes in a row and not each by itself.
+    cells = stored(_nodes(classes).repartition("node").sortWithinPartitions("node", "doc_id").mapInPandas(
         _cells(percent / 100 - MARGIN), "cell long, doc_id long").distinct(), "cells")
-    edges = stored(cells.join(texts, "doc_id").groupBy("cell").applyInPandas(
+    # Merged at every size: the cells of a large corpus are too many to send to each task.
+    edges = stored(cells.join(texts.hint("merge"), "doc_id").groupBy("cell").applyInPandas(
         _links(words, percent), "a long, b long").distinct(), "links")
     roots = components(edges)
     named = classes.select("set_hash", "doc_id").join(roots, "doc_id", "left").select(
