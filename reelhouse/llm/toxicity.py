@@ -160,7 +160,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict:
         yield pd.DataFrame({"model": [pickle.dumps(fit(rows))]})
 
     rows = labelled_sample(docs, labels, "toxic", sample).select("text", "label")
-    return pickle.loads(rows.repartition(1).mapInPandas(run, "model binary").first()[0])
+    model = rows.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(model[0]) if model else fit(pd.DataFrame({"text": [], "label": []}))
 
 
 def scored(docs: DataFrame, model: dict) -> DataFrame:
