@@ -11,10 +11,10 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.formats import round_binary
+from reelhouse.functions.formats import budget_edge_label, popularity_edge_label, round_binary, vote_edge_label
 from reelhouse.operators.dashboard import non_adult
 from reelhouse.operators.quantiles import equal_count_edges, interpolated_percentiles, long_measures
 
@@ -90,34 +90,15 @@ def assign_bin(value: F.Column, edges: Sequence[float]) -> F.Column:
     return expr.otherwise(F.lit(last))
 
 
-def _popularity_text(v: float) -> str:
-    return f"{v:.0f}" if v >= 10 else f"{v:.1f}"
+LABEL_STYLES = {"popularity": popularity_edge_label, "vote_average": vote_edge_label, "budget": budget_edge_label}
 
 
-def _vote_text(v: float) -> str:
-    return f"{v:.1f}"
-
-
-def _budget_text(v: float) -> str:
-    if v >= 1_000_000:
-        return f"${v / 1_000_000:.0f}M"
-    if v >= 1_000:
-        return f"${v / 1_000:.0f}K"
-    return f"${v:.0f}"
-
-
-LABEL_STYLES = {"popularity": _popularity_text, "vote_average": _vote_text, "budget": _budget_text}
-
-
-def bin_labels(edges: Sequence[float], measure: str) -> list[str]:
-    """'lo-hi' per bin, 'lo+' for the last; Python formatting of the eight edges, which
-    rounds the exact binary value half to even."""
-    text = LABEL_STYLES[measure]
-    out = []
-    for i in range(len(edges) - 1):
-        hi = edges[i + 1]
-        out.append(f"{text(edges[i])}+" if math.isinf(hi) else f"{text(edges[i])}-{text(hi)}")
-    return out
+def bin_labels(spark: SparkSession, edges: Sequence[float], measure: str) -> list[str]:
+    """'lo-hi' per bin, and 'lo+' for one without an upper edge."""
+    style = LABEL_STYLES[measure]
+    bins = [F.concat(style(F.lit(float(lo))), F.lit("+") if math.isinf(hi) else F.concat(F.lit("-"), style(F.lit(float(hi)))))
+            for lo, hi in zip(edges, edges[1:])]
+    return list(spark.range(1).select(*[b.alias(f"bin{i}") for i, b in enumerate(bins)]).first())
 
 
 def heatmap(sample: DataFrame, edges: dict[str, list[float]], y_measure: str, x_measure: str,
@@ -132,7 +113,7 @@ def heatmap(sample: DataFrame, edges: dict[str, list[float]], y_measure: str, x_
     cells = (sample.select(assign_bin(F.col(y_measure), ye).alias("y_bin"),
                            assign_bin(F.col(x_measure), xe).alias("x_bin"), value.alias("val"))
              .groupBy("y_bin", "x_bin").agg(F.avg("val").alias("mean")))
-    y_labels, x_labels = bin_labels(ye, y_measure), bin_labels(xe, x_measure)
+    y_labels, x_labels = (bin_labels(sample.sparkSession, e, m) for e, m in ((ye, y_measure), (xe, x_measure)))
     grid = spark.range(n_y * n_x).select(
         (F.col("id") / n_x).cast("int").alias("y_bin"), (F.col("id") % n_x).cast("int").alias("x_bin"))
     return (grid.join(cells, ["y_bin", "x_bin"], "left")

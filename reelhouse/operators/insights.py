@@ -10,14 +10,16 @@ afterwards is one row per distinct item, combined map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dashboard import non_adult
 
-# A genre entry in the stored Python-literal text: ``'name': 'Drama'``, or with double
-# quotes when the name itself holds an apostrophe.
-GENRE_NAME = r"""'name': (?:'([^']*)'|"([^"]*)")"""
+# A genre entry in the stored text: a Python literal (``'name': 'Drama'``, in double quotes
+# when the name holds an apostrophe) or JSON (``"name":"Drama"``), as refreshes write it.
+GENRE_NAME = r"""['"]name['"]: ?(?:'([^']*)'|"([^"]*)")"""
 
 
 def genre_names(text: Column) -> Column:
@@ -76,10 +78,10 @@ def person_credits(movie_cast: DataFrame, movie_crew: DataFrame, tv_cast: DataFr
 
 
 def crew_department_mix(movie_crew: DataFrame) -> DataFrame:
-    """Per movie and crew department: distinct crew credits (NULL keys equal), the
+    """Per movie and crew department: distinct pairs of crew credit and person (NULLs equal), the
     movie's distinct crew credits, and the department's share of them."""
     credits = (movie_crew.where(F.col("movie_id").isNotNull())
-               .select("movie_id", "department", "credit_id").distinct())
+               .select("movie_id", "department", "credit_id", "person_id").distinct())
     per = credits.groupBy("movie_id", "department").agg(F.count("*").alias("crew_credits"))
     # One row per department of a movie reaches this window, so a partition stays small.
     movie = Window.partitionBy("movie_id")
@@ -88,15 +90,36 @@ def crew_department_mix(movie_crew: DataFrame) -> DataFrame:
 
 
 def season_coverage(shows: DataFrame, latest_seasons: DataFrame) -> DataFrame:
-    """Per show row: seasons declared, distinct seasons whose latest credit lookup
-    succeeded, the declared seasons still without one, and whether all are held."""
+    """Per show row: seasons declared, those of them whose latest credit lookup
+    succeeded (specials, season 0, and undeclared seasons don't count), the declared seasons still without one, and whether all are held."""
     landed = (latest_seasons.where((F.col("status") == 200) & F.col("season_number").isNotNull())
-              .groupBy(F.col("id").alias("tv_id")).agg(F.count_distinct("season_number").alias("seasons_landed")))
+              .groupBy(F.col("id").alias("tv_id")).agg(F.collect_set("season_number").alias("seasons")))
     joined = shows.select(F.col("id").alias("tv_id"), "name", "number_of_seasons").join(landed, "tv_id", "left")
-    held = F.coalesce(F.col("seasons_landed"), F.lit(0))
+    declared = F.filter("seasons", lambda s: (s >= 1) & (F.col("number_of_seasons").isNull() | (s <= F.col("number_of_seasons"))))
+    held = F.coalesce(F.size(declared), F.lit(0)).cast("long")
     return joined.select(
         "tv_id", "name", "number_of_seasons", held.alias("seasons_landed"),
         # greatest() skips NULLs, so an unknown season count is kept NULL by hand.
         F.when(F.col("number_of_seasons").isNotNull(),
                F.greatest(F.col("number_of_seasons") - held, F.lit(0.0))).alias("seasons_missing"),
         (held >= F.col("number_of_seasons")).alias("complete"))
+
+
+def person_profile_drift(credits: dict[str, DataFrame]) -> DataFrame:
+    """Names and genders of people who have more than one of them in the credit tables.
+
+    One row per person, drifting field and value, with when it was first and last inserted
+    and the tables that hold it.  NULL values and people without an id don't count.
+    """
+    fields = F.array(F.struct(F.lit("name").alias("field"), F.col("name").alias("value")),
+                     F.struct(F.lit("gender").alias("field"), F.col("gender").cast("string").alias("value")))
+    rows = reduce(DataFrame.union, [
+        df.where(F.col("person_id").isNotNull()).select("person_id", F.explode(fields).alias("f"), "inserted_at",
+                                                       F.lit(table).alias("table_name"))
+        for table, df in credits.items()])
+    values = rows.where(F.col("f.value").isNotNull()).groupBy("person_id", "f.field", "f.value").agg(
+        F.min("inserted_at").alias("first_seen"), F.max("inserted_at").alias("last_seen"),
+        F.array_sort(F.collect_set("table_name")).alias("tables"))
+    # Distinct values of one person and field: few rows, however many credits there are.
+    held = F.count("*").over(Window.partitionBy("person_id", "field"))
+    return values.withColumn("held", held).where("held > 1").drop("held")

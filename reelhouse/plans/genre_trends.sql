@@ -3,8 +3,8 @@
 WITH named AS (
   SELECT year(release_date) AS release_year, vote_average, vote_count,
          list_distinct(list_filter(
-           list_concat(regexp_extract_all(genres, '''name'': (?:''([^'']*)''|"([^"]*)")', 1),
-                       regexp_extract_all(genres, '''name'': (?:''([^'']*)''|"([^"]*)")', 2)),
+           list_concat(regexp_extract_all(genres, '[''"]name[''"]: ?(?:''([^'']*)''|"([^"]*)")', 1),
+                       regexp_extract_all(genres, '[''"]name[''"]: ?(?:''([^'']*)''|"([^"]*)")', 2)),
            lambda x: x <> '')) AS names
   FROM movies
   WHERE adult = false AND release_date IS NOT NULL),

@@ -32,3 +32,9 @@ def show_season_coverage(spark: SparkSession, root: str) -> DataFrame:
     shows = cat.read("tv_shows")
     seasons = latest_responses(cat.read("api_responses"), "season_credits", shows)
     return I.season_coverage(shows, seasons)
+
+
+def person_profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """People whose name or gender changed between credit tables or loads."""
+    cat = Catalog(spark, root)
+    return I.person_profile_drift({t: cat.read(t) for t in ("movie_cast", "movie_crew", "tv_show_cast", "tv_show_crew")})

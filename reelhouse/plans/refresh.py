@@ -13,6 +13,7 @@ cuts the lineage between steps.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from reelhouse.sources.exports import CATALOG_OF_EXPORT, choose_exports, export_
 from reelhouse.sources.responses import latest_responses
 from reelhouse.sources.schemas import CORE_TABLES, CREDIT_PARENTS, SCHEMAS, columns_of
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass
 class StepResult:
@@ -72,7 +75,7 @@ def record_ledger(cat: Catalog, step: str, statuses: DataFrame, run_ts: dt.datet
 
 def record_skipped(cat: Catalog, step: str, statuses: DataFrame, run_ts: dt.datetime) -> None:
     """The reject list: ids whose lookup failed or gave nothing usable."""
-    bad = statuses.where(F.col("status") != 200)
+    bad = statuses.where(~F.col("usable"))
     cat.append("_skipped_ids", bad.select(F.lit(step).alias("step"), "id", F.col("status").cast("int"),
                                          _ts(run_ts).alias("recorded_at")))
 
@@ -123,8 +126,9 @@ def details_worklist(cat: Catalog, table: str, n: int = 0, seed: int = 0) -> Dat
 
 
 def _statuses(work: DataFrame, latest: DataFrame) -> DataFrame:
-    return work.join(latest.select("id", "status"), "id", "left").select(
-        "id", F.coalesce(F.col("status"), F.lit(0)).alias("status"))
+    usable = (F.col("status") == 200) & F.col("payload").isNotNull()
+    return work.join(latest.select("id", "status", usable.alias("usable")), "id", "left").select(
+        "id", F.coalesce(F.col("status"), F.lit(0)).alias("status"), F.coalesce("usable", F.lit(False)).alias("usable"))
 
 
 def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed: int = 0) -> StepResult:
@@ -202,7 +206,7 @@ def credit_rows(cat: Catalog, table: str, work: DataFrame, run_ts: dt.datetime,
         rows = P.movie_cast_rows(ok) if table == "movie_cast" else P.movie_crew_rows(ok)
     else:
         choice = season_choice(responses, work)
-        statuses = choice.select("id", "status")
+        statuses = choice.select("id", "status", F.col("payload").isNotNull().alias("usable"))
         ok = choice.where(F.col("payload").isNotNull())
         field, limit = ("cast", None) if table in ("tv_show_cast", "tv_show_cast_crew") else ("crew", P.CREW_LIMIT)
         rows = P.season_member_rows(ok, field, limit)
@@ -300,6 +304,7 @@ def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
         try:
             run.results.append(run_step(cat, step, as_of, run_ts, n, seed))
         except Exception as exc:
+            LOG.exception("refresh stopped in step %s", step)
             run.failed_step, run.error = step, exc
             break
     return run

@@ -17,10 +17,10 @@ from reelhouse.sources.schemas import SCHEMAS
 def test_genre_names_reads_both_quote_styles(spark):
     texts = ["[{'id': 18, 'name': 'Drama'}, {'id': 35, 'name': 'Comedy'}]",
              """[{'id': 7, 'name': "Children's"}, {'id': 18, 'name': 'Drama'}, {'id': 18, 'name': 'Drama'}]""",
-             "[]", None, "not a list"]
+             "[]", None, "not a list", '[{"id":18,"name":"Drama"},{"id":7,"name":"Children\'s"}]']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, g STRING")
     got = {r["i"]: sorted(r["names"]) for r in df.select("i", I.genre_names(F.col("g")).alias("names")).collect()}
-    assert got == {0: ["Comedy", "Drama"], 1: ["Children's", "Drama"], 2: [], 3: [], 4: []}
+    assert got == {0: ["Comedy", "Drama"], 1: ["Children's", "Drama"], 2: [], 3: [], 4: [], 5: ["Children's", "Drama"]}
 
 
 def _genre_movies(seed):
@@ -136,7 +136,7 @@ def test_person_credits_matches_recount(spark):
 def test_crew_department_mix_shares(spark):
     rows = _credits(5, "movie_id", True)
     df = _frame(spark, "movie_crew", "movie_id", rows)
-    distinct = {(r["parent"], r["department"], r["credit_id"]) for r in rows if r["parent"] is not None}
+    distinct = {(r["parent"], r["department"], (r["credit_id"], r["person_id"])) for r in rows if r["parent"] is not None}
     per = defaultdict(int)
     total = defaultdict(int)
     for m, d, _ in distinct:
@@ -155,9 +155,21 @@ def test_season_coverage_counts_distinct_successful_seasons(spark):
         [(1, "One", 3.0), (2, "Two", None), (3, "Three", 1.0), (3, "Three", 1.0), (4, None, 2.0)],
         "id BIGINT, name STRING, number_of_seasons DOUBLE")
     seasons = spark.createDataFrame(
-        [(1, 1, 200), (1, 2, 200), (1, 3, 404), (1, None, 200), (2, 1, 200), (3, 1, 200), (9, 1, 200)],
+        [(1, 1, 200), (1, 2, 200), (1, 3, 404), (1, None, 200), (1, 0, 200), (1, 4, 200), (2, 1, 200), (3, 1, 200), (9, 1, 200)],
         "id BIGINT, season_number INT, status INT")
     got = sorted(tuple(r) for r in I.season_coverage(shows, seasons).collect())
     assert got == [(1, "One", 3.0, 2, 1.0, False), (2, "Two", None, 1, None, None),
                    (3, "Three", 1.0, 1, 0.0, True), (3, "Three", 1.0, 1, 0.0, True),
                    (4, None, 2.0, 0, 2.0, False)]
+
+
+def test_person_profile_drift_lists_only_what_changed(spark):
+    columns = "person_id BIGINT, name STRING, gender INT, inserted_at TIMESTAMP_NTZ"
+    day = [dt.datetime(2026, 1, n) for n in range(1, 5)]
+    cast = spark.createDataFrame([(1, "Ann", 1, day[1]), (1, "Ann", 1, day[0]), (1, None, None, day[0]), (2, "Bo", 0, day[0]),
+                                  (None, "X", 1, day[0]), (None, "Y", 2, day[0])], columns)
+    crew = spark.createDataFrame([(1, "Ann ", 1, day[2]), (1, "Ann", 1, day[3]), (2, "Bo", 2, day[1])], columns)
+    got = sorted(tuple(r) for r in I.person_profile_drift({"movie_cast": cast, "movie_crew": crew}).collect())
+    assert got == [(1, "name", "Ann", day[0], day[3], ["movie_cast", "movie_crew"]),
+                   (1, "name", "Ann ", day[2], day[2], ["movie_crew"]),
+                   (2, "gender", "0", day[0], day[0], ["movie_cast"]), (2, "gender", "2", day[1], day[1], ["movie_crew"])]
