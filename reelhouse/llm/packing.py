@@ -17,6 +17,7 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,16 +29,36 @@ from reelhouse.llm.token_counts import byte_letters
 
 SEQUENCE = 4096
 END = 1
-#: Parts of texts whose ids a task remembers before it starts over.
-REMEMBERED = 600_000
+#: Words, and parts of texts, whose ids a Python worker remembers in each of two generations.
+REMEMBERED = 500_000
 
 
 def word_bpe() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class _Remembered(dict):
+    """Results of ``find`` by key.  When full, those not asked for since it was last full go."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find, self.older = find, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.find(key)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+@lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str):
-    """A function from text to its token ids, as 32-bit numbers.
+    """A function from text to its token ids, as 32-bit numbers.  A Python worker keeps it, and
+    the ids it remembers, for its next tasks.
 
     White space always ends a word of this tokenizer and has no ids, so a text's ids are
     those of its parts in a row.  A part of letters and then punctuation goes straight to
@@ -52,7 +73,6 @@ def _encoder(tokenizer_path: str):
     # apostrophe do, and two capitals whose lower case depends on more than themselves.
     marks = "!#$%&()*+,-./:;=?@[\\]^`{}~"
     other = re.compile("[\u0130\u03A3]")
-    words = {"": b""}
 
     def word_ids(word: str) -> bytes:
         letters = word if word.isascii() else "".join(map(written.__getitem__, word.encode()))
@@ -63,25 +83,12 @@ def _encoder(tokenizer_path: str):
         after = part[len(word):]
         if word.isascii() and (word.isalpha() or not word) or (
                 word.isalpha() and unicodedata.is_normalized("NFC", word) and not other.search(word)):
-            word = word.lower()
-            for known in (word, after):
-                if known not in words:
-                    words[known] = word_ids(known)
-            return words[word] + words[after]
+            return words[word.lower()] + words[after]
         return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
-    class Parts(dict):
-        def __missing__(self, part: str) -> bytes:
-            found = self[part] = part_ids(part)
-            return found
-
-    parts = Parts()
+    words, parts = _Remembered(word_ids), _Remembered(part_ids)
 
     def encode(text: str) -> bytes:
-        if len(parts) > REMEMBERED:
-            parts.clear()
-            words.clear()
-            words[""] = b""
         return b"".join(map(parts.__getitem__, text.replace("\n", " ").split(" ")))
 
     return encode
