@@ -15,11 +15,11 @@ from reelhouse.functions.dates import text_to_date
 from reelhouse.functions.text import blank_to_null, surrogate_key
 
 MOVIE_DETAILS_SCHEMA = (
-    "id BIGINT, adult BOOLEAN, belongs_to_collection STRING, budget BIGINT, genres STRING, "
+    "id BIGINT, adult BOOLEAN, belongs_to_collection STRING, budget DECIMAL(38,6), genres STRING, "
     "homepage STRING, imdb_id STRING, origin_country STRING, original_language STRING, "
     "original_title STRING, popularity DOUBLE, production_companies STRING, "
-    "production_countries STRING, release_date STRING, revenue BIGINT, runtime INT, "
-    "spoken_languages STRING, status STRING, title STRING, vote_average DOUBLE, vote_count INT")
+    "production_countries STRING, release_date STRING, revenue DECIMAL(38,6), runtime DECIMAL(38,6), "
+    "spoken_languages STRING, status STRING, title STRING, vote_average DOUBLE, vote_count DECIMAL(38,6)")
 
 TV_DETAILS_SCHEMA = (
     "id BIGINT, name STRING, episode_run_time ARRAY<STRING>, in_production BOOLEAN, "
@@ -44,8 +44,15 @@ CREW_LIMIT = 50
 
 
 def _list_of_text(raw: Column) -> Column:
-    """A value read as its JSON text, kept as an array only when it is a list."""
-    return F.when(raw.startswith("["), F.from_json(raw, "ARRAY<STRING>"))
+    """A value read as its JSON text, kept as an array only when it is a list of strings."""
+    kind = F.schema_of_variant(F.try_parse_json(raw))
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.from_json(raw, "ARRAY<STRING>"))
+
+
+def _whole(field: str, kind: str) -> Column:
+    """A number of the payload as an integer, also when written like 95.0 or 1e6."""
+    value = F.col(f"p.{field}")
+    return F.when(value == F.floor(value), value.try_cast(kind)).alias(field)
 
 
 def movie_details_rows(latest: DataFrame) -> DataFrame:
@@ -54,14 +61,14 @@ def movie_details_rows(latest: DataFrame) -> DataFrame:
     p = F.from_json(F.col("payload"), MOVIE_DETAILS_SCHEMA)
     parsed = latest.select(F.col("id").alias("request_id"), p.alias("p"), "fetched_at")
     return parsed.select(
-        "request_id", "p.id", "p.adult", "p.belongs_to_collection", "p.budget", "p.genres",
+        "request_id", "p.id", "p.adult", "p.belongs_to_collection", _whole("budget", "bigint"), "p.genres",
         "p.homepage", "p.imdb_id",
         _list_of_text(F.col("p.origin_country")).alias("origin_country"),
         "p.original_language", "p.original_title", "p.popularity", "p.production_companies",
         "p.production_countries",
         text_to_date(F.col("p.release_date")).alias("release_date"),
-        "p.revenue", "p.runtime", "p.spoken_languages", "p.status", "p.title",
-        "p.vote_average", "p.vote_count", "fetched_at")
+        _whole("revenue", "bigint"), _whole("runtime", "int"), "p.spoken_languages", "p.status", "p.title",
+        "p.vote_average", _whole("vote_count", "int"), "fetched_at")
 
 
 def tv_details_rows(latest: DataFrame) -> DataFrame:
@@ -111,8 +118,8 @@ def movie_cast_rows(latest: DataFrame, keep: list[str] = ()) -> DataFrame:
         surrogate_key(F.col("movie_id"), F.col("m.id"), F.col("m.credit_id")).alias("surrogate_key"))
 
 
-def movie_crew_rows(latest: DataFrame, limit: int = CREW_LIMIT) -> DataFrame:
-    """The first ``limit`` crew elements of each 200 credit response."""
+def movie_crew_rows(latest: DataFrame, limit: int | None = CREW_LIMIT) -> DataFrame:
+    """The first ``limit`` crew elements of each 200 credit response, or all when it is None."""
     rows = _members(latest, "crew", limit, "movie_id")
     return rows.select(
         "movie_id", F.col("position").cast("int"), F.col("m.id").alias("person_id"), "m.name",

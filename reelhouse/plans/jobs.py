@@ -1,10 +1,11 @@
-"""Job queries: each runs one catalog job on a fresh work folder and returns what the
-job produced, read back from the tables it wrote."""
+"""Catalog jobs: each returns what it produced, read back from the tables it wrote.
+
+A job writes to the folder ``work``.  Given the same folder again, it goes on from the
+tables, ledger and reports of earlier runs there; without one it takes a fresh folder."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,80 +75,85 @@ def keyed_fetch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_movie_ids(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                       run_ts: dt.datetime = RUN_TS, n: int = 0, seed: int = 0) -> DataFrame:
+                       run_ts: dt.datetime = RUN_TS, n: int = 0, seed: int = 0,
+                       work: str | None = None) -> DataFrame:
     """Add movie ids of the newest export that the catalog lacks as stub rows."""
-    cat = open_catalog(spark, root, "discover-movies")
+    cat = open_catalog(spark, root, "discover-movies", work)
     return R.discover_step(cat, "movie_ids", as_of, run_ts, n, seed)[1]
 
 
 def discover_tv_ids(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                    run_ts: dt.datetime = RUN_TS, n: int = 0, seed: int = 0) -> DataFrame:
+                    run_ts: dt.datetime = RUN_TS, n: int = 0, seed: int = 0, work: str | None = None) -> DataFrame:
     """Add show ids of the newest series export that the catalog lacks as stub rows."""
-    cat = open_catalog(spark, root, "discover-tv")
+    cat = open_catalog(spark, root, "discover-tv", work)
     return R.discover_step(cat, "tv_series_ids", as_of, run_ts, n, seed)[1]
 
 
 def movie_details_refresh(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
-                          n: int = 0, seed: int = 0) -> DataFrame:
+                          n: int = 0, seed: int = 0, work: str | None = None) -> DataFrame:
     """Fill blank movies from their latest detail lookups; delete failed ones."""
-    cat = open_catalog(spark, root, "movie-details")
+    cat = open_catalog(spark, root, "movie-details", work)
     R.details_step(cat, "movies", run_ts, n, seed)
     return cat.read("movies")
 
 
 def tv_details_refresh(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
-                       n: int = 0, seed: int = 0) -> DataFrame:
+                       n: int = 0, seed: int = 0, work: str | None = None) -> DataFrame:
     """Fill blank shows from their latest detail lookups; delete failed ones."""
-    cat = open_catalog(spark, root, "tv-details")
+    cat = open_catalog(spark, root, "tv-details", work)
     R.details_step(cat, "tv_shows", run_ts, n, seed)
     return cat.read("tv_shows")
 
 
-def _credits(spark, root, table, run_ts, n, seed) -> DataFrame:
-    cat = open_catalog(spark, root, table.replace("_", "-"))
-    R.credits_step(cat, table, run_ts, n, seed)
+def _credits(spark, root, table, run_ts, n, seed, work, crew_limit=P.CREW_LIMIT) -> DataFrame:
+    cat = open_catalog(spark, root, table.replace("_", "-"), work)
+    R.credits_step(cat, table, run_ts, n, seed, crew_limit)
     return cat.read(table)
 
 
 def movie_cast_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
-                    n: int = 0, seed: int = 0) -> DataFrame:
+                    n: int = 0, seed: int = 0, work: str | None = None) -> DataFrame:
     """Load cast for movies without any, then deduplicate movie_cast."""
-    return _credits(spark, root, "movie_cast", run_ts, n, seed)
+    return _credits(spark, root, "movie_cast", run_ts, n, seed, work)
 
 
 def movie_crew_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
-                    n: int = 0, seed: int = 0) -> DataFrame:
-    """Load the first fifty crew for movies without crew, then deduplicate."""
-    return _credits(spark, root, "movie_crew", run_ts, n, seed)
+                    n: int = 0, seed: int = 0, work: str | None = None,
+                    crew_limit: int | None = P.CREW_LIMIT) -> DataFrame:
+    """Load the first ``crew_limit`` crew (None: all) for movies without crew, then deduplicate."""
+    return _credits(spark, root, "movie_crew", run_ts, n, seed, work, crew_limit)
 
 
 def tv_cast_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
-                 n: int = 0, seed: int = 0) -> DataFrame:
+                 n: int = 0, seed: int = 0, work: str | None = None) -> DataFrame:
     """Load latest-season cast for shows without cast, then deduplicate."""
-    return _credits(spark, root, "tv_show_cast", run_ts, n, seed)
+    return _credits(spark, root, "tv_show_cast", run_ts, n, seed, work)
 
 
 def tv_crew_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
-                 n: int = 0, seed: int = 0) -> DataFrame:
-    """Load latest-season crew (first fifty) for shows without crew, then deduplicate."""
-    return _credits(spark, root, "tv_show_crew", run_ts, n, seed)
+                 n: int = 0, seed: int = 0, work: str | None = None,
+                 crew_limit: int | None = P.CREW_LIMIT) -> DataFrame:
+    """Load latest-season crew, the first ``crew_limit`` (None: all), for shows without crew,
+    then deduplicate."""
+    return _credits(spark, root, "tv_show_crew", run_ts, n, seed, work, crew_limit)
 
 
-def tv_cast_crew_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+def tv_cast_crew_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
+                      work: str | None = None) -> DataFrame:
     """Build the show credit table of latest-season cast in six creative departments."""
-    cat = open_catalog(spark, root, "tv-cast-crew")
-    work = cat.replace("_worklist_tv_show_cast_crew", cat.read("tv_shows").select("id").distinct())
-    _, rows = R.credit_rows(cat, "tv_show_cast_crew", work, run_ts, P.CREATIVE_DEPARTMENTS)
+    cat = open_catalog(spark, root, "tv-cast-crew", work)
+    shows = cat.replace("_worklist_tv_show_cast_crew", cat.read("tv_shows").select("id").distinct())
+    _, rows = R.credit_rows(cat, "tv_show_cast_crew", shows, run_ts, P.CREATIVE_DEPARTMENTS)
     keys = ["tv_id", "person_id", "credit_id"]
     out = cat.replace("tv_show_cast_crew", M.dedup_latest(rows, keys))
     R.record_audit(cat, ["tv_show_cast_crew"], run_ts)
     return out
 
 
-def cast_null_backfill(spark: SparkSession, root: str) -> DataFrame:
+def cast_null_backfill(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Fill NULL credit id, character, order and cast id of show cast rows from the
     latest season credits, then drop content duplicates keeping the oldest."""
-    cat = open_catalog(spark, root, "cast-backfill")
+    cat = open_catalog(spark, root, "cast-backfill", work)
     cast = cat.read("tv_show_cast")
     gap = (F.col("credit_id").isNull() | F.col("character").isNull()
            | F.col("cast_order").isNull() | F.col("cast_id").isNull())
@@ -166,10 +172,11 @@ def cast_null_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
                   n: int = 0, seed: int = 0, skip_discovery: bool = False, skip_details: bool = False,
-                  skip_credits: bool = False) -> DataFrame:
+                  skip_credits: bool = False, work: str | None = None,
+                  crew_limit: int | None = P.CREW_LIMIT) -> DataFrame:
     """The whole daily refresh; one row of counts per step that finished."""
-    cat = open_catalog(spark, root, "daily-refresh")
-    run = R.refresh(cat, as_of, run_ts, n, seed, skip_discovery, skip_details, skip_credits)
+    cat = open_catalog(spark, root, "daily-refresh", work)
+    run = R.refresh(cat, as_of, run_ts, n, seed, skip_discovery, skip_details, skip_credits, crew_limit)
     return R.results_frame(spark, run.results)
 
 
@@ -198,54 +205,71 @@ def refresh_preview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, n: i
 
 
 def details_backlog_drain(spark: SparkSession, root: str, n: int = 5000, run_ts: dt.datetime = RUN_TS,
-                          seed: int = 0) -> DataFrame:
-    """Work off the whole movie details backlog in rounds of at most ``n`` ids, each
-    round reading the movies and ledger the previous round wrote."""
-    cat = open_catalog(spark, root, "backlog-drain")
-    total = R.details_worklist(cat, "movies").count()
-    rounds, done, r = [], 0, 0
-    while True:
-        remaining = R.details_worklist(cat, "movies").count()
-        if remaining == 0:
+                          seed: int = 0, work: str | None = None) -> DataFrame:
+    """Work off the whole movie details backlog in rounds of at most ``n`` ids (0: in one).
+
+    The backlog is stored before the first round, so every id of it is looked up even when
+    another id's payload has filled its entry meanwhile.  Each round takes ids that the
+    ledger lacks, so a stopped drain goes on from its last finished round.
+    """
+    cat = open_catalog(spark, root, "backlog-drain", work)
+    step = R.DETAIL_SPECS["movies"]["step"]
+
+    def left() -> DataFrame:
+        return M.worklist_minus_ledger(cat.read("_backlog"), cat.read("fetch_ledger"), step)
+
+    if not cat.has("_backlog") or left().isEmpty():
+        cat.replace("_backlog", R.details_worklist(cat, "movies"))
+    rounds, remaining = [], left().count()
+    while remaining > 0:
+        r = len(rounds) + 1
+        done = R.details_step(cat, "movies", run_ts, ids=M.sample_ids(left(), n, seed + r)).candidates
+        if not done:  # what remained were repeats of ids that an earlier round looked up
             break
-        r += 1
-        result = R.details_step(cat, "movies", run_ts, n, seed + r)
-        done += result.candidates
-        rounds.append((r, result.candidates, total - done))
-        if r > math.ceil(total / max(n, 1)) + 1:
-            raise RuntimeError("backlog did not shrink; the ledger is not being written")
+        remaining -= done
+        rounds.append((r, done, remaining))
     return spark.createDataFrame(rounds, "round INT, candidates BIGINT, remaining BIGINT")
 
 
-def purge_dead_ids(spark: SparkSession, root: str) -> DataFrame:
+def purge_dead_ids(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Delete movies whose latest detail lookup failed; credit rows stay."""
-    cat = open_catalog(spark, root, "purge")
+    cat = open_catalog(spark, root, "purge", work)
     latest = latest_responses(cat.read("api_responses"), "movie_details")
     dead = latest.where(F.col("status") != 200).select("id")
     out = cat.replace("movies", M.remove_ids(cat.read("movies"), dead))
     return out.select("id", "title", "release_date", "inserted_at", "updated_at")
 
 
-def credit_dedup(spark: SparkSession, root: str, table: str = "movie_cast") -> DataFrame:
-    """Keep per credit key the most recently inserted row."""
-    cat = open_catalog(spark, root, "credit-dedup")
+def credit_dedup(spark: SparkSession, root: str, table: str = "movie_cast", work: str | None = None,
+                 preview: bool = False) -> DataFrame:
+    """Keep per credit key the most recently inserted row and return the table.
+
+    The rows removed are recorded in the ``_dedup_report`` table of ``work``.  A preview
+    writes nothing and returns ``table_name, removed``.
+    """
+    report = "table_name STRING, removed BIGINT"
+    if preview:
+        cat = Catalog(spark, root, work)
+        return spark.createDataFrame([(table, R.repeated_credits(cat, table))], report)
+    cat = open_catalog(spark, root, "credit-dedup", work)
     removed = R.dedup_credit_table(cat, table)
-    cat.replace("_dedup_report", spark.createDataFrame([(table, removed)], "table_name STRING, removed BIGINT"))
+    cat.append("_dedup_report", spark.createDataFrame([(table, removed)], report))
     return cat.read(table)
 
 
 def audit_append(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
                  names: Sequence[str] = ("movies", "tv_shows", "movies_info", "tv_shows_info", "movie_cast",
-                                         "movie_crew", "tv_show_cast", "tv_show_crew")) -> DataFrame:
+                                         "movie_crew", "tv_show_cast", "tv_show_crew"),
+                 work: str | None = None) -> DataFrame:
     """Append one audit row per finished step to the last-updates log."""
-    cat = open_catalog(spark, root, "audit")
+    cat = open_catalog(spark, root, "audit", work)
     R.record_audit(cat, list(names), run_ts)
     return cat.read("last_updates")
 
 
-def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
+def ensure_tables(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Create the seven catalog tables when absent; report each one afterwards."""
-    cat = open_catalog(spark, root, "ensure")
+    cat = open_catalog(spark, root, "ensure", work)
     made = R.ensure_tables(cat, CORE_TABLES)
     rows = []
     for name, existed in made:
@@ -257,9 +281,10 @@ def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
 # ----- date and type repair -------------------------------------------------------------------
 
 
-def clean_release_dates(spark: SparkSession, root: str, all_invalid: bool = False) -> DataFrame:
+def clean_release_dates(spark: SparkSession, root: str, all_invalid: bool = False,
+                        work: str | None = None) -> DataFrame:
     """'' release dates become NULL (and every invalid one with ``all_invalid``)."""
-    cat = open_catalog(spark, root, "clean-dates")
+    cat = open_catalog(spark, root, "clean-dates", work)
     out = cat.replace("legacy_movies", Q.clean_dates(cat.read("legacy_movies"), "release_date", all_invalid))
     report = Q.date_health(out, "release_date")
     cat.replace("_clean_dates_report", report)
@@ -268,18 +293,19 @@ def clean_release_dates(spark: SparkSession, root: str, all_invalid: bool = Fals
 
 
 def convert_date_column(spark: SparkSession, root: str, table: str = "tv_shows",
-                        column: str = "last_air_date") -> DataFrame:
+                        column: str = "last_air_date", work: str | None = None) -> DataFrame:
     """All-or-nothing retype of a text date column to DATE."""
-    cat = open_catalog(spark, root, "convert-date")
+    cat = open_catalog(spark, root, "convert-date", work)
     converted, ok = Q.convert_date_column(cat.read(table), column)
     out = cat.replace(table, converted)
     cols = ["id", column] + ([] if ok else [f"{column}_new"])
     return out.select(*cols)
 
 
-def widen_integer_columns(spark: SparkSession, root: str, table: str = "movies") -> DataFrame:
+def widen_integer_columns(spark: SparkSession, root: str, table: str = "movies",
+                          work: str | None = None) -> DataFrame:
     """Rewrite a table with its flagged columns and id widened to BIGINT."""
-    cat = open_catalog(spark, root, "widen")
+    cat = open_catalog(spark, root, "widen", work)
     df = cat.read(table)
     scan = Q.integer_range_scan(df, table).where("needs_widening").select("column_name").collect()
     widened = Q.widen_integers(df, [r["column_name"] for r in scan])

@@ -3,7 +3,8 @@
 Each step reads the catalog as the steps before it left it, writes the tables it
 changes as new versions, then appends its fetch-ledger rows (after the data, so an
 id is only marked done once its result is stored) and one audit row.  A stopped run
-is resumed by running it again: ids already in the ledger are not looked up again.
+is resumed by running it again on the same work folder: ids already in the ledger are
+not looked up again.
 
 Lookups are the landed ``api_responses``; each worklist id takes its key's latest
 response.  Worklists are written out before use, which fixes a sampled worklist and
@@ -45,9 +46,13 @@ class StepResult:
 STEP_RESULT_SCHEMA = "step STRING, candidates BIGINT, succeeded BIGINT, skipped BIGINT, rows_written BIGINT"
 
 
-def open_catalog(spark: SparkSession, root: str, label: str) -> Catalog:
-    """A catalog reading ``root`` and writing to a fresh folder under the checkpoint root."""
-    return Catalog(spark, root, new_work_dir(spark, label))
+def open_catalog(spark: SparkSession, root: str, label: str, work: str | None = None) -> Catalog:
+    """A catalog reading ``root`` and writing to ``work``.
+
+    A job given the work folder of earlier runs goes on from the tables they left; without
+    one it writes to a fresh folder under the checkpoint root.
+    """
+    return Catalog(spark, root, work or new_work_dir(spark, label))
 
 
 def _ts(run_ts: dt.datetime) -> F.Column:
@@ -131,10 +136,12 @@ def _statuses(work: DataFrame, latest: DataFrame) -> DataFrame:
         "id", F.coalesce(F.col("status"), F.lit(0)).alias("status"), F.coalesce("usable", F.lit(False)).alias("usable"))
 
 
-def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed: int = 0) -> StepResult:
-    """Fill blank entries from their latest detail lookup; delete failed ones."""
+def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed: int = 0,
+                 ids: DataFrame | None = None) -> StepResult:
+    """Fill blank entries from their latest detail lookup; delete failed ones.  The entries
+    are those of ``ids``, or of the worklist as it stands."""
     spec = DETAIL_SPECS[table]
-    work = _fix_worklist(cat, spec["step"], details_worklist(cat, table, n, seed))
+    work = _fix_worklist(cat, spec["step"], details_worklist(cat, table, n, seed) if ids is None else ids)
     latest = latest_responses(cat.read("api_responses"), spec["endpoint"], work)
     statuses = cat.replace(f"_statuses_{spec['step']}", _statuses(work, latest))
     ok = latest.where((F.col("status") == 200) & F.col("payload").isNotNull())
@@ -196,19 +203,21 @@ def season_choice(responses: DataFrame, shows: DataFrame) -> DataFrame:
 
 
 def credit_rows(cat: Catalog, table: str, work: DataFrame, run_ts: dt.datetime,
-                departments: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(statuses per worklist id, new credit rows shaped like ``table``)."""
+                departments: list[str] | None = None,
+                crew_limit: int | None = P.CREW_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """(statuses per worklist id, new credit rows shaped like ``table``).  Crew lists are
+    read up to ``crew_limit`` members, or whole when it is None."""
     responses = cat.read("api_responses")
     if table.startswith("movie_"):
         latest = latest_responses(responses, "movie_credits", work)
         statuses = _statuses(work, latest)
         ok = latest.where((F.col("status") == 200) & F.col("payload").isNotNull())
-        rows = P.movie_cast_rows(ok) if table == "movie_cast" else P.movie_crew_rows(ok)
+        rows = P.movie_cast_rows(ok) if table == "movie_cast" else P.movie_crew_rows(ok, crew_limit)
     else:
         choice = season_choice(responses, work)
         statuses = choice.select("id", "status", F.col("payload").isNotNull().alias("usable"))
         ok = choice.where(F.col("payload").isNotNull())
-        field, limit = ("cast", None) if table in ("tv_show_cast", "tv_show_cast_crew") else ("crew", P.CREW_LIMIT)
+        field, limit = ("cast", None) if table in ("tv_show_cast", "tv_show_cast_crew") else ("crew", crew_limit)
         rows = P.season_member_rows(ok, field, limit)
         if departments:
             rows = rows.where(F.col("known_for_department").isin(departments))
@@ -217,10 +226,20 @@ def credit_rows(cat: Catalog, table: str, work: DataFrame, run_ts: dt.datetime,
     return statuses, shaped.select(*columns_of(table))
 
 
+def _credit_key(table: str) -> list[str]:
+    return [CREDIT_PARENTS.get(table, "tv_id"), "person_id", "credit_id"]
+
+
+def repeated_credits(cat: Catalog, table: str) -> int:
+    """Rows of ``table`` beyond one per credit key."""
+    counts = cat.read(table).groupBy(*_credit_key(table)).count()
+    return counts.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n")).first()["n"]
+
+
 def dedup_credit_table(cat: Catalog, table: str) -> int:
     """Rewrite ``table`` keeping the newest row per credit key; returns rows removed.
     The rewrite is skipped when no key is held twice."""
-    keys = [CREDIT_PARENTS.get(table, "tv_id"), "person_id", "credit_id"]
+    keys = _credit_key(table)
     df = cat.read(table)
     groups = Q.duplicate_groups(df, keys).first()
     if not groups["duplicate_groups"]:
@@ -230,10 +249,11 @@ def dedup_credit_table(cat: Catalog, table: str) -> int:
     return before - after
 
 
-def credits_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed: int = 0) -> StepResult:
+def credits_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed: int = 0,
+                 crew_limit: int | None = P.CREW_LIMIT) -> StepResult:
     """Flatten landed credits for parents without any, append, deduplicate."""
     work = _fix_worklist(cat, table, credits_worklist(cat, table, n, seed))
-    statuses, rows = credit_rows(cat, table, work, run_ts)
+    statuses, rows = credit_rows(cat, table, work, run_ts, crew_limit=crew_limit)
     statuses = cat.replace(f"_statuses_{table}", statuses)
     added = cat.append(table, rows)
     rows_written = added.count()
@@ -264,7 +284,8 @@ STEP_ORDER = ["discover_movie_ids", "discover_tv_ids", "movie_details_refresh",
               "movie_cast_load", "movie_crew_load", "tv_cast_load", "tv_crew_load"]
 
 
-def run_step(cat: Catalog, step: str, as_of: dt.date, run_ts: dt.datetime, n: int, seed: int) -> StepResult:
+def run_step(cat: Catalog, step: str, as_of: dt.date, run_ts: dt.datetime, n: int, seed: int,
+             crew_limit: int | None = P.CREW_LIMIT) -> StepResult:
     if step == "discover_movie_ids":
         return discover_step(cat, "movie_ids", as_of, run_ts, n, seed)[0]
     if step == "discover_tv_ids":
@@ -275,7 +296,7 @@ def run_step(cat: Catalog, step: str, as_of: dt.date, run_ts: dt.datetime, n: in
         return details_step(cat, "tv_shows", run_ts, n, seed)
     table = {"movie_cast_load": "movie_cast", "movie_crew_load": "movie_crew",
              "tv_cast_load": "tv_show_cast", "tv_crew_load": "tv_show_crew"}[step]
-    return credits_step(cat, table, run_ts, n, seed)
+    return credits_step(cat, table, run_ts, n, seed, crew_limit)
 
 
 @dataclass
@@ -284,10 +305,15 @@ class RefreshRun:
     failed_step: str | None = None
     error: BaseException | None = None
 
+    def require_finished(self) -> None:
+        """Raise when a step failed, for jobs whose result needs the whole refresh."""
+        if self.failed_step:
+            raise RuntimeError(f"the refresh stopped in step {self.failed_step}") from self.error
+
 
 def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS, n: int = 0, seed: int = 0,
-            skip_discovery: bool = False, skip_details: bool = False, skip_credits: bool = False
-            ) -> RefreshRun:
+            skip_discovery: bool = False, skip_details: bool = False, skip_credits: bool = False,
+            crew_limit: int | None = P.CREW_LIMIT) -> RefreshRun:
     """Run the refresh steps in order.
 
     The first failing step ends the run: it and later steps report nothing and write
@@ -302,7 +328,7 @@ def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
     run = RefreshRun([])
     for step in steps:
         try:
-            run.results.append(run_step(cat, step, as_of, run_ts, n, seed))
+            run.results.append(run_step(cat, step, as_of, run_ts, n, seed, crew_limit))
         except Exception as exc:
             LOG.exception("refresh stopped in step %s", step)
             run.failed_step, run.error = step, exc

@@ -9,6 +9,7 @@ Layout under the work folder::
 
     <work>/<table>/00001-full/     a complete new version of the table
     <work>/<table>/00002-append/   rows appended to the version before it
+    <work>/<table>/00003-dropped/  the table is gone; versions before it no longer count
 
 Tables whose names start with '_' are a job's own working tables (worklists, status
 lists, reports); they are not listed among the catalog's tables.
@@ -29,6 +30,9 @@ from reelhouse.sources import files
 from reelhouse.sources.schemas import SCHEMAS
 
 
+KINDS = ("full", "append", "dropped")
+
+
 def _base_name(name: str) -> str:
     """A table name without a trailing _YYYYMMDD_HHMMSS snapshot stamp."""
     return re.sub(r"_\d{8}_\d{6}$", "", name)
@@ -65,7 +69,7 @@ class Catalog:
         out = []
         for entry in files.list_names(self.spark, base):
             seq, _, kind = entry.partition("-")
-            if not seq.isdigit() or kind not in ("full", "append"):
+            if not seq.isdigit() or kind not in KINDS:
                 continue
             path = f"{base}/{entry}"
             if files.exists(self.spark, f"{path}/_SUCCESS"):
@@ -81,10 +85,9 @@ class Catalog:
     def paths(self, name: str) -> list[str]:
         """Files that make up the current state of ``name``; empty if absent."""
         versions = self._versions(name)
-        fulls = [i for i, (_, kind, _) in enumerate(versions) if kind == "full"]
-        if fulls:
-            start = fulls[-1]
-            return [path for _, _, path in versions[start:]]
+        starts = [i for i, (_, kind, _) in enumerate(versions) if kind != "append"]
+        if starts:
+            return [path for _, kind, path in versions[starts[-1]:] if kind != "dropped"]
         base = [self.source_path(name)] if self._has_source(name) else []
         return base + [path for _, _, path in versions]
 
@@ -113,8 +116,7 @@ class Catalog:
         versions = self._versions(name)
         seq = versions[-1][0] + 1 if versions else 1
         # Leave room for a half-written folder of the same number from a stopped run.
-        while files.exists(self.spark, f"{self.work}/{name}/{seq:05d}-full") or \
-                files.exists(self.spark, f"{self.work}/{name}/{seq:05d}-append"):
+        while any(files.exists(self.spark, f"{self.work}/{name}/{seq:05d}-{k}") for k in KINDS):
             seq += 1
         return f"{self.work}/{name}/{seq:05d}-{kind}"
 
@@ -144,19 +146,20 @@ class Catalog:
         self.created.append(path)
         return self.spark.read.parquet(path)
 
-    def drop_own(self, name: str) -> bool:
-        """Delete ``name`` if every file of it was written by this catalog in this run;
-        returns whether it was deleted.  Anything else is left in place."""
-        paths = self.paths(name)
-        own = [p for p in paths if p in self.created]
-        if not own or len(own) != len(paths):
-            return False
+    def drop(self, name: str) -> None:
+        """Take ``name`` out of the catalog.
+
+        Files that this catalog wrote in this run are deleted; those of earlier runs and of
+        the source folder stay on disk, but are no longer part of any table.
+        """
+        own = [p for p in self.paths(name) if p in self.created]
+        path = self._next_path(name, "dropped")
         try:
+            self.spark.createDataFrame([], "dropped BOOLEAN").write.parquet(path)
             for p in own:
                 files.remove_tree(self.spark, p)
         finally:
             self._listed.pop(name, None)
-        return True
 
     def table_names(self) -> list[str]:
         """The catalog's tables present: its declared tables in the source folder
