@@ -13,8 +13,8 @@ of values:
    groups the rows inside it by value, so a running count over the few distinct
    values inside gives the value at the rank exactly.
 
-A bracket that misses its rank (it should not) is resolved again over the full range,
-so the answer is always exact.  Only per-measure scalars reach the driver.
+A bracket that misses its rank (it should not) is widened step by step, so the answer is
+always exact and no task gets more of a measure than it needs.  Only per-measure scalars reach the driver.
 """
 
 from __future__ import annotations
@@ -47,36 +47,37 @@ def values_at_ranks(values: DataFrame, ranks_for: Callable[[int], Sequence[int]]
     if not wanted:
         return counts, {}
 
-    # Brackets from the approximate quantiles, widened past their rank error.
-    probes: dict[str, list[float]] = {}
-    for m, rs in wanted.items():
-        n = counts[m]
-        slack = 2 + 2 * n / ACCURACY
-        ps = []
-        for r in rs:
-            ps.append(min(1.0, max(0.0, (r - slack) / n)))
-            ps.append(min(1.0, max(0.0, (r + 1 + slack) / n)))
-        probes[m] = ps
-    names = sorted(probes)
-    approx = values.agg(*[
-        F.percentile_approx(F.when(F.col("measure") == m, F.col("v")), probes[m], ACCURACY)
-        .alias(f"q{i}") for i, m in enumerate(names)]).first()
-    brackets = []
-    for i, m in enumerate(names):
-        qs = approx[f"q{i}"]
-        for j, r in enumerate(wanted[m]):
-            brackets.append((m, r, float(qs[2 * j]), float(qs[2 * j + 1])))
-
-    found = _resolve(values, brackets)
-    missing = [(m, r, -math.inf, math.inf) for m, r, _, _ in brackets if (m, r) not in found]
-    if missing:
-        found.update(_resolve(values, missing))
+    found: dict[tuple[str, int], float] = {}
+    widen = 1
+    while wanted:
+        found.update(_resolve(values, _brackets(values, counts, wanted, widen)))
+        # With brackets as wide as the measure, what is still missing has no value (NaN).
+        wanted = {m: left for m, rs in wanted.items()
+                  if widen < counts[m] and (left := [r for r in rs if (m, r) not in found])}
+        widen *= 8
     out: dict[str, dict[int, float]] = {}
     for (m, r), v in found.items():
         out.setdefault(m, {})[r] = v
     return counts, out
 
 
+def _brackets(values: DataFrame, counts: dict[str, int], wanted: dict[str, list[int]], widen: int
+              ) -> list[tuple[str, int, float, float]]:
+    """(measure, rank, low, high) from approximate quantiles, ``widen`` times their rank error
+    apart on either side."""
+    names = sorted(wanted)
+    probes = []
+    for m in names:
+        n = counts[m]
+        slack = widen * (2 + 2 * n / ACCURACY)
+        probes.append([min(1.0, max(0.0, p / n)) for r in wanted[m] for p in (r - slack, r + 1 + slack)])
+    approx = values.agg(*[
+        F.percentile_approx(F.when(F.col("measure") == m, F.col("v")), ps, ACCURACY).alias(f"q{i}")
+        for i, (m, ps) in enumerate(zip(names, probes))]).first()
+    return [(m, r, float(approx[i][2 * j]), float(approx[i][2 * j + 1]))
+            for i, m in enumerate(names) for j, r in enumerate(wanted[m])]
+
+
 def _resolve(values: DataFrame, brackets: list[tuple[str, int, float, float]]) -> dict:
     spark = values.sparkSession
     bracket_df = spark.createDataFrame(brackets, "measure STRING, r BIGINT, lo DOUBLE, hi DOUBLE")

@@ -20,6 +20,7 @@ from reelhouse.plans.refresh import open_catalog
 from reelhouse.sources.catalog import Catalog
 from reelhouse.sources.exports import (CATALOG_OF_EXPORT, ENTITY_OF_EXPORT, EXPORT_TYPES, choose_exports,
                                        export_ids as parse_export_ids, latest_exports)
+from reelhouse.sources.fetch import Fetcher
 from reelhouse.sources.responses import latest_responses
 from reelhouse.sources.schemas import CORE_TABLES, CREDIT_PARENTS, columns_of
 
@@ -173,10 +174,13 @@ def cast_null_backfill(spark: SparkSession, root: str, work: str | None = None)
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
                   n: int = 0, seed: int = 0, skip_discovery: bool = False, skip_details: bool = False,
                   skip_credits: bool = False, work: str | None = None,
-                  crew_limit: int | None = P.CREW_LIMIT) -> DataFrame:
-    """The whole daily refresh; one row of counts per step that finished."""
+                  crew_limit: int | None = P.CREW_LIMIT, fetch: Fetcher | None = None) -> DataFrame:
+    """The whole daily refresh; one row of counts per step that finished.
+
+    With ``fetch``, lookups go to the metadata service; without, they are the landed ones.
+    """
     cat = open_catalog(spark, root, "daily-refresh", work)
-    run = R.refresh(cat, as_of, run_ts, n, seed, skip_discovery, skip_details, skip_credits, crew_limit)
+    run = R.refresh(cat, as_of, run_ts, n, seed, skip_discovery, skip_details, skip_credits, crew_limit, fetch)
     return R.results_frame(spark, run.results)
 
 

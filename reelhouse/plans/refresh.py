@@ -7,7 +7,8 @@ is resumed by running it again on the same work folder: ids already in the ledge
 not looked up again.
 
 Lookups are the landed ``api_responses``; each worklist id takes its key's latest
-response.  Worklists are written out before use, which fixes a sampled worklist and
+response.  Given a function that calls the metadata service, a step first looks its
+worklist up there and lands the responses.  Worklists are written out before use, which fixes a sampled worklist and
 cuts the lineage between steps.
 """
 
@@ -28,7 +29,8 @@ from reelhouse.plans import AS_OF, RUN_TS
 from reelhouse.session import new_work_dir
 from reelhouse.sources.catalog import Catalog
 from reelhouse.sources.exports import CATALOG_OF_EXPORT, choose_exports, export_ids
-from reelhouse.sources.responses import latest_responses
+from reelhouse.sources.fetch import Fetcher, land_lookups
+from reelhouse.sources.responses import latest_responses, ok_payloads
 from reelhouse.sources.schemas import CORE_TABLES, CREDIT_PARENTS, SCHEMAS, columns_of
 
 LOG = logging.getLogger(__name__)
@@ -137,11 +139,13 @@ def _statuses(work: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed: int = 0,
-                 ids: DataFrame | None = None) -> StepResult:
+                 ids: DataFrame | None = None, fetch: Fetcher | None = None) -> StepResult:
     """Fill blank entries from their latest detail lookup; delete failed ones.  The entries
     are those of ``ids``, or of the worklist as it stands."""
     spec = DETAIL_SPECS[table]
     work = _fix_worklist(cat, spec["step"], details_worklist(cat, table, n, seed) if ids is None else ids)
+    if fetch:
+        land_lookups(cat, spec["endpoint"], work, fetch)
     latest = latest_responses(cat.read("api_responses"), spec["endpoint"], work)
     statuses = cat.replace(f"_statuses_{spec['step']}", _statuses(work, latest))
     ok = latest.where((F.col("status") == 200) & F.col("payload").isNotNull())
@@ -249,10 +253,23 @@ def dedup_credit_table(cat: Catalog, table: str) -> int:
     return before - after
 
 
+def land_credits(cat: Catalog, table: str, work: DataFrame, fetch: Fetcher) -> None:
+    """Look up the credits of ``work``: a movie's own, a show's through its latest season."""
+    if table.startswith("movie_"):
+        land_lookups(cat, "movie_credits", work, fetch)
+        return
+    land_lookups(cat, "tv_details", work, fetch)
+    details = ok_payloads(latest_responses(cat.read("api_responses"), "tv_details", work))
+    seasons = P.latest_season(P.tv_details_rows(details))
+    land_lookups(cat, "season_credits", seasons.select(F.col("tv_id").alias("id"), "season_number"), fetch)
+
+
 def credits_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed: int = 0,
-                 crew_limit: int | None = P.CREW_LIMIT) -> StepResult:
+                 crew_limit: int | None = P.CREW_LIMIT, fetch: Fetcher | None = None) -> StepResult:
     """Flatten landed credits for parents without any, append, deduplicate."""
     work = _fix_worklist(cat, table, credits_worklist(cat, table, n, seed))
+    if fetch:
+        land_credits(cat, table, work, fetch)
     statuses, rows = credit_rows(cat, table, work, run_ts, crew_limit=crew_limit)
     statuses = cat.replace(f"_statuses_{table}", statuses)
     added = cat.append(table, rows)
@@ -285,18 +302,18 @@ STEP_ORDER = ["discover_movie_ids", "discover_tv_ids", "movie_details_refresh",
 
 
 def run_step(cat: Catalog, step: str, as_of: dt.date, run_ts: dt.datetime, n: int, seed: int,
-             crew_limit: int | None = P.CREW_LIMIT) -> StepResult:
+             crew_limit: int | None = P.CREW_LIMIT, fetch: Fetcher | None = None) -> StepResult:
     if step == "discover_movie_ids":
         return discover_step(cat, "movie_ids", as_of, run_ts, n, seed)[0]
     if step == "discover_tv_ids":
         return discover_step(cat, "tv_series_ids", as_of, run_ts, n, seed)[0]
     if step == "movie_details_refresh":
-        return details_step(cat, "movies", run_ts, n, seed)
+        return details_step(cat, "movies", run_ts, n, seed, fetch=fetch)
     if step == "tv_details_refresh":
-        return details_step(cat, "tv_shows", run_ts, n, seed)
+        return details_step(cat, "tv_shows", run_ts, n, seed, fetch=fetch)
     table = {"movie_cast_load": "movie_cast", "movie_crew_load": "movie_crew",
              "tv_cast_load": "tv_show_cast", "tv_crew_load": "tv_show_crew"}[step]
-    return credits_step(cat, table, run_ts, n, seed, crew_limit)
+    return credits_step(cat, table, run_ts, n, seed, crew_limit, fetch)
 
 
 @dataclass
@@ -313,7 +330,7 @@ class RefreshRun:
 
 def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS, n: int = 0, seed: int = 0,
             skip_discovery: bool = False, skip_details: bool = False, skip_credits: bool = False,
-            crew_limit: int | None = P.CREW_LIMIT) -> RefreshRun:
+            crew_limit: int | None = P.CREW_LIMIT, fetch: Fetcher | None = None) -> RefreshRun:
     """Run the refresh steps in order.
 
     The first failing step ends the run: it and later steps report nothing and write
@@ -328,7 +345,7 @@ def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
     run = RefreshRun([])
     for step in steps:
         try:
-            run.results.append(run_step(cat, step, as_of, run_ts, n, seed, crew_limit))
+            run.results.append(run_step(cat, step, as_of, run_ts, n, seed, crew_limit, fetch))
         except Exception as exc:
             LOG.exception("refresh stopped in step %s", step)
             run.failed_step, run.error = step, exc

@@ -7,22 +7,19 @@ rows land twice, so every reader first reduces a key to its latest row: greatest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["endpoint", "id", "season_number"]
 
 
-def _latest_order() -> Column:
-    return F.struct(F.col("fetched_at"), (F.col("status") == 200).alias("ok"), F.col("payload"))
-
-
 def latest_responses(responses: DataFrame, endpoint: str | None = None,
                      ids: DataFrame | None = None) -> DataFrame:
     """One row per key: its latest response.
 
-    ``max_by`` is a plain aggregate, so Spark combines rows map-side before the
-    shuffle; a key fetched very often does not load one task with all its rows.
+    The greatest struct is a plain aggregate, so Spark combines rows map-side before the
+    shuffle; a key fetched very often does not load one task with all its rows.  The
+    struct starts with what orders the responses and holds each payload once.
     With ``ids`` (a frame with an ``id`` column, such as a worklist) only those ids'
     responses are read into the aggregate: the semi join runs before the shuffle, so
     a small worklist against a large response history shuffles only its own rows.
@@ -32,8 +29,9 @@ def latest_responses(responses: DataFrame, endpoint: str | None = None,
     if ids is not None:
         responses = responses.join(ids.select("id"), "id", "left_semi")
     cols = [c for c in responses.columns if c not in KEY]
+    order = ["fetched_at", (F.col("status") == 200).alias("_ok"), "payload"]
     latest = responses.groupBy(*KEY).agg(
-        F.max_by(F.struct(*cols), _latest_order()).alias("r"))
+        F.max(F.struct(*order, *[c for c in cols if c not in ("fetched_at", "payload")])).alias("r"))
     return latest.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 

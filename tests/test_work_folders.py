@@ -1,16 +1,21 @@
 """Jobs that go on in the work folder of an earlier run, on small tables built here."""
 
 import datetime as dt
+import gzip
 import json
 
+import numpy as np
 import pytest
 
 from reelhouse.operators import payloads as P
+from reelhouse.operators import quantiles
 from reelhouse.plans import jobs, snapshots
 from reelhouse.plans import refresh as R
 from reelhouse.session import new_work_dir
 from reelhouse.sources.catalog import Catalog
+from reelhouse.sources.exports import land_export_files
 from reelhouse.sources.schemas import SCHEMAS
+from reelhouse.streaming.jobs import export_stream_discovery
 
 FETCHED = dt.datetime(2026, 12, 31)
 
@@ -111,3 +116,58 @@ def test_movie_numbers_and_countries_as_given(spark):
     assert [tuple(r) for r in rows.collect()] == [
         (95, 1000000, 9007199254740993, None, ["US", "FR"]), (None, None, None, 7, None),
         (None, None, None, None, []), (None, None, None, None, None)]
+
+
+def test_stopped_stream_goes_on_with_new_files_only(spark, small):
+    work = new_work_dir(spark, "lasting")
+    assert export_stream_discovery(spark, small, work=work).where("entity = 'movie'").count() == 2
+    late = [("movie_ids_01_01_2027.json.gz", None, json.dumps({"id": i})) for i in (6, 7)]
+    spark.createDataFrame(late, SCHEMAS["export_lines"]).write.mode("append").parquet(f"{small}/export_lines.parquet")
+    export_stream_discovery(spark, small, work=work)
+    ids = [r["id"] for r in Catalog(spark, small, work).read("movies").select("id").collect()]
+    assert sorted(ids) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_export_files_are_landed_once(spark, scratch, tmp_path):
+    with gzip.open(tmp_path / "movie_ids_12_31_2026.json.gz", "wt") as out:
+        out.write('{"id": 1}\n{"id": 2}\n')
+    cat = R.open_catalog(spark, scratch, "files")
+    assert land_export_files(cat, str(tmp_path)).count() == 2
+    assert land_export_files(cat, str(tmp_path)).count() == 0
+    assert cat.read("export_lines").select("file_name").distinct().first()[0] == "movie_ids_12_31_2026.json.gz"
+
+
+def test_refresh_steps_call_the_service(spark, scratch):
+    """The service is a function made up for the test; show 1 has two seasons."""
+    def service(endpoint, key, season):
+        if endpoint == "tv_details":
+            seasons = [{"season_number": n, "air_date": f"202{n}-01-01"} for n in (1, 2)]
+            return 200, json.dumps({"id": key, "name": "Show", "seasons": seasons})
+        if endpoint == "season_credits":
+            return 200, json.dumps({"cast": [{"id": 10 * season, "name": "Actor", "credit_id": "c"}]})
+        return 404, None
+
+    _table(spark, scratch, "tv_shows", [{"id": 1}])
+    _table(spark, scratch, "movies", [{"id": 9}])
+    cat = R.open_catalog(spark, scratch, "live")
+    ts = dt.datetime(2027, 1, 1)
+    assert R.details_step(cat, "movies", ts, fetch=service).skipped == 1
+    assert cat.read("movies").count() == 0
+    R.details_step(cat, "tv_shows", ts, fetch=service)
+    R.credits_step(cat, "tv_show_cast", ts, fetch=service)
+    assert cat.read("tv_shows").first()["name"] == "Show"
+    assert [r["person_id"] for r in cat.read("tv_show_cast").collect()] == [20]
+
+
+def test_quantile_brackets_that_miss_are_widened(spark, monkeypatch):
+    found = np.random.default_rng(3).normal(size=500)
+    values = spark.createDataFrame([("a", float(v)) for v in found], "measure STRING, v DOUBLE")
+    brackets = quantiles._brackets
+
+    def missing_first(values, counts, wanted, widen):
+        made = brackets(values, counts, wanted, widen)
+        return [(m, r, 9.0, 9.5) for m, r, _, _ in made] if widen == 1 else made
+
+    monkeypatch.setattr(quantiles, "_brackets", missing_first)
+    got = quantiles.interpolated_percentiles(values, [0.0, 0.01, 0.5, 1.0])["a"]
+    assert list(got.values()) == pytest.approx(list(np.quantile(found, [0.0, 0.01, 0.5, 1.0])))
