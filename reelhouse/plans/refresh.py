@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ class StepResult:
     succeeded: int
     skipped: int
     rows_written: int
+    duplicates_removed: int = 0
 
 
 STEP_RESULT_SCHEMA = "step STRING, candidates BIGINT, succeeded BIGINT, skipped BIGINT, rows_written BIGINT"
@@ -274,14 +276,14 @@ def credits_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed
     statuses = cat.replace(f"_statuses_{table}", statuses)
     added = cat.append(table, rows)
     rows_written = added.count()
-    dedup_credit_table(cat, table)
+    removed = dedup_credit_table(cat, table)
     record_nulls(cat, table, added, run_ts)
     record_ledger(cat, table, statuses, run_ts)
     record_skipped(cat, table, statuses, run_ts)
     record_audit(cat, [table], run_ts)
     counts = statuses.agg(F.count("*").alias("c"), F.count_if(F.col("status") == 200).alias("ok")).first()
     return StepResult(CREDIT_SPECS[table]["contract"], counts["c"], counts["ok"], counts["c"] - counts["ok"],
-                      rows_written)
+                      rows_written, removed)
 
 
 # ----- table creation and the whole refresh -------------------------------------------
@@ -330,8 +332,9 @@ class RefreshRun:
 
 def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS, n: int = 0, seed: int = 0,
             skip_discovery: bool = False, skip_details: bool = False, skip_credits: bool = False,
-            crew_limit: int | None = P.CREW_LIMIT, fetch: Fetcher | None = None) -> RefreshRun:
-    """Run the refresh steps in order.
+            crew_limit: int | None = P.CREW_LIMIT, fetch: Fetcher | None = None, done: Collection[str] = (),
+            on_step: Callable[[StepResult], None] | None = None) -> RefreshRun:
+    """Run the refresh steps in order, but for those in ``done``; ``on_step`` hears of each.
 
     The first failing step ends the run: it and later steps report nothing and write
     no audit row, and the run records which step failed and why.  Because a step
@@ -339,13 +342,16 @@ def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
     """
     ensure_tables(cat)
     steps = [s for s in STEP_ORDER
-             if not (skip_discovery and s.startswith("discover"))
+             if s not in done and not (skip_discovery and s.startswith("discover"))
              and not (skip_details and s.endswith("details_refresh"))
              and not (skip_credits and s.endswith("_load"))]
     run = RefreshRun([])
     for step in steps:
         try:
-            run.results.append(run_step(cat, step, as_of, run_ts, n, seed, crew_limit, fetch))
+            result = run_step(cat, step, as_of, run_ts, n, seed, crew_limit, fetch)
+            if on_step:
+                on_step(result)
+            run.results.append(result)
         except Exception as exc:
             LOG.exception("refresh stopped in step %s", step)
             run.failed_step, run.error = step, exc

@@ -146,6 +146,13 @@ class Catalog:
         self.created.append(path)
         return self.spark.read.parquet(path)
 
+    def take_over_source(self) -> None:
+        """Copy each table of the source folder to the work folder, unless it has a version
+        there; from then on the catalog no longer depends on the source."""
+        for name in self.table_names():
+            if not self._versions(name):
+                self.replace(name, self.read(name))
+
     def drop(self, name: str) -> None:
         """Take ``name`` out of the catalog.
 

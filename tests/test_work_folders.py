@@ -16,34 +16,20 @@ from reelhouse.sources.catalog import Catalog
 from reelhouse.sources.exports import land_export_files
 from reelhouse.sources.schemas import SCHEMAS
 from reelhouse.streaming.jobs import export_stream_discovery
-
-FETCHED = dt.datetime(2026, 12, 31)
-
-
-def _table(spark, folder, name, rows):
-    """Write ``rows`` (dicts; absent fields are NULL) as a stored table."""
-    empty = spark.createDataFrame([], SCHEMAS[name])
-    spark.createDataFrame([tuple(r.get(c) for c in empty.columns) for r in rows], empty.schema).write.parquet(
-        f"{folder}/{name}.parquet")
-
-
-def _response(endpoint, key, payload, status=200):
-    return {"endpoint": endpoint, "id": key, "status": status, "attempts": 1, "fetched_at": FETCHED,
-            "payload": None if payload is None else json.dumps(payload)}
-
+from tests.tables import FETCHED, response, store_table
 
 @pytest.fixture()
 def small(spark, scratch):
     """Four blank movies; the first one's payload carries the id of the second."""
-    _table(spark, scratch, "movies", [{"id": i} for i in (1, 2, 3, 4)])
+    store_table(spark, scratch, "movies", [{"id": i} for i in (1, 2, 3, 4)])
     crew = [{"id": 100 + i, "credit_id": f"c{i}", "name": f"Member {i}", "job": "Grip"} for i in range(60)]
-    _table(spark, scratch, "api_responses", [
-        _response("movie_details", 1, {"id": 2, "title": "Second"}),
-        _response("movie_details", 2, {"id": 2, "title": "Second"}),
-        _response("movie_details", 3, {"id": 3, "title": "Third"}),
-        _response("movie_details", 4, None),
-        _response("movie_credits", 1, {"cast": [], "crew": crew})])
-    _table(spark, scratch, "export_lines", [
+    store_table(spark, scratch, "api_responses", [
+        response("movie_details", 1, {"id": 2, "title": "Second"}),
+        response("movie_details", 2, {"id": 2, "title": "Second"}),
+        response("movie_details", 3, {"id": 3, "title": "Third"}),
+        response("movie_details", 4, None),
+        response("movie_credits", 1, {"cast": [], "crew": crew})])
+    store_table(spark, scratch, "export_lines", [
         {"file_name": f"{kind}_ids_12_31_2026.json.gz", "line": json.dumps({"id": i})}
         for kind in ("movie", "tv_series") for i in (4, 5, 6)])
     return scratch
@@ -73,7 +59,7 @@ def test_crew_limit(spark, small, limit, rows):
 
 def test_dedup_preview_counts_without_writing(spark, scratch):
     row = {"movie_id": 1, "person_id": 2, "credit_id": "c"}
-    _table(spark, scratch, "movie_cast", [row, row, {**row, "credit_id": None}])
+    store_table(spark, scratch, "movie_cast", [row, row, {**row, "credit_id": None}])
     work = new_work_dir(spark, "lasting")
     assert [tuple(r) for r in jobs.credit_dedup(spark, scratch, work=work, preview=True).collect()] == [("movie_cast", 1)]
     assert Catalog(spark, scratch, work).paths("movie_cast") == [f"{scratch}/movie_cast.parquet"]
@@ -82,7 +68,7 @@ def test_dedup_preview_counts_without_writing(spark, scratch):
 
 
 def test_snapshot_drops_older_stamps_only(spark, scratch):
-    _table(spark, scratch, "countries", [{}])
+    store_table(spark, scratch, "countries", [{}])
     work = new_work_dir(spark, "lasting")
     for day in (2, 3, 1):
         snapshots.snapshot_tables(spark, scratch, dt.datetime(2027, 1, day), work=work)
@@ -91,7 +77,7 @@ def test_snapshot_drops_older_stamps_only(spark, scratch):
 
 
 def test_failed_copy_drops_no_snapshot(spark, scratch, monkeypatch):
-    _table(spark, scratch, "countries", [{}])
+    store_table(spark, scratch, "countries", [{}])
     cat = R.open_catalog(spark, scratch, "failing")
     snapshots.take_snapshot(cat, dt.datetime(2027, 1, 1))
     monkeypatch.setattr(cat, "replace", lambda name, df: (_ for _ in ()).throw(OSError("disk full")))
@@ -101,7 +87,7 @@ def test_failed_copy_drops_no_snapshot(spark, scratch, monkeypatch):
 
 
 def test_restore_needs_a_finished_refresh(spark, scratch):
-    _table(spark, scratch, "movies", [{"id": 1}])  # no export to discover ids from
+    store_table(spark, scratch, "movies", [{"id": 1}])  # no export to discover ids from
     with pytest.raises(RuntimeError, match="discover_movie_ids"):
         snapshots.restore_snapshot(spark, scratch)
 
@@ -147,8 +133,8 @@ def test_refresh_steps_call_the_service(spark, scratch):
             return 200, json.dumps({"cast": [{"id": 10 * season, "name": "Actor", "credit_id": "c"}]})
         return 404, None
 
-    _table(spark, scratch, "tv_shows", [{"id": 1}])
-    _table(spark, scratch, "movies", [{"id": 9}])
+    store_table(spark, scratch, "tv_shows", [{"id": 1}])
+    store_table(spark, scratch, "movies", [{"id": 9}])
     cat = R.open_catalog(spark, scratch, "live")
     ts = dt.datetime(2027, 1, 1)
     assert R.details_step(cat, "movies", ts, fetch=service).skipped == 1
