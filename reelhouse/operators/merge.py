@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +94,18 @@ def dedup_latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return best.select(*[F.col(f"b.row.{c}").alias(c) for c in df.columns])
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys, rows`` of the keys that more than one row holds (NULL equal to NULL)."""
+    return df.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1")
+
+
+def dedup_repeated(df: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dedup_latest`` where only rows of the ``repeated`` keys are compared; the others pass."""
+    named = repeated.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(named, same, "left_anti").unionByName(dedup_latest(df.join(named, same, "left_semi"), keys))
+
+
 def dedup_earliest(df: DataFrame) -> DataFrame:
     """One row per content (all columns but the timestamps, NULL equal to NULL): the
     least ``inserted_at``, then least ``updated_at``."""

@@ -236,23 +236,29 @@ def _credit_key(table: str) -> list[str]:
     return [CREDIT_PARENTS.get(table, "tv_id"), "person_id", "credit_id"]
 
 
+def _excess(repeated: DataFrame) -> int:
+    return repeated.agg(F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("n")).first()["n"]
+
+
 def repeated_credits(cat: Catalog, table: str) -> int:
     """Rows of ``table`` beyond one per credit key."""
-    counts = cat.read(table).groupBy(*_credit_key(table)).count()
-    return counts.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n")).first()["n"]
+    return _excess(M.repeated_keys(cat.read(table), _credit_key(table)))
 
 
-def dedup_credit_table(cat: Catalog, table: str) -> int:
-    """Rewrite ``table`` keeping the newest row per credit key; returns rows removed.
-    The rewrite is skipped when no key is held twice."""
+def dedup_credit_table(cat: Catalog, table: str, more: DataFrame | None = None) -> int:
+    """Rewrite ``table``, with the rows of ``more`` added, keeping the newest row per credit
+    key; returns rows removed.
+
+    The search for repeated keys moves key columns only.  The rewrite is skipped when there
+    is nothing to add or remove.
+    """
     keys = _credit_key(table)
-    df = cat.read(table)
-    groups = Q.duplicate_groups(df, keys).first()
-    if not groups["duplicate_groups"]:
-        return 0
-    before = groups["rows"]
-    after = cat.replace(table, M.dedup_latest(df, keys)).count()
-    return before - after
+    df = cat.read(table) if more is None else cat.read(table).unionByName(more)
+    repeated = cat.replace(f"_repeated_{table}", M.repeated_keys(df, keys))
+    removed = _excess(repeated)
+    if removed or more is not None:
+        cat.replace(table, M.dedup_repeated(df, repeated, keys))
+    return removed
 
 
 def land_credits(cat: Catalog, table: str, work: DataFrame, fetch: Fetcher) -> None:
