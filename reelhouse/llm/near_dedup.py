@@ -3,9 +3,13 @@
 Documents with the same shingle set are one class and take part once.  In each of several
 independent trees a document starts at the node named by one of its minwise tokens.  Nodes
 with one document end there, small nodes are compared exhaustively, and larger ones branch
-by the next minwise token, which splits documents that only share a common passage.  A
-node that no token splits holds one mass of near copies; it is cut into blocks that share
-a few of its members, so that the blocks stay linked to each other.
+by the next minwise token, which splits documents that only share a common passage.
+
+A node that no token splits holds a mass of documents that are much alike.  Masses of
+different trees that overlap are joined, and each is compared as a whole in two passes.
+The first cuts it into blocks that share a few members, which connects most true copies.
+The second compares what is still outside the mass's main group with all other documents
+of the mass, as pairs of blocks.
 
 A node's comparison first uses one-byte sketches of the minwise tokens.  What may be alike
 forms a cell; equal cells of different trees are compared once.  In a cell, links are
@@ -22,7 +26,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.links import components
@@ -33,10 +37,8 @@ TREES = 10
 DEPTH = 6
 #: Nodes up to this many documents are compared exhaustively.
 NODE = 1000
-#: Members that all blocks of an unsplit node share.
+#: Members that all blocks of a mass share.
 PIVOTS = 8
-#: Trees whose unsplit nodes are compared; there, each document has very many partners.
-MASS_TREES = 5
 #: A pair whose sketches agree this much less than the wanted similarity is still confirmed:
 #: four standard deviations of the estimate from ``TREES * (DEPTH + 1)`` tokens.
 MARGIN = 0.17
@@ -88,13 +90,19 @@ def _signatures(words: int):
     return run
 
 
-def _clusters(size: int, alike) -> np.ndarray:
-    """Labels of the connected parts of ``size`` items; ``alike(i, others)`` compares.
+def _known_parts(components: np.ndarray) -> np.ndarray:
+    """Each item's part so far: the place of the first item of its component."""
+    _, first, inverse = np.unique(components, return_index=True, return_inverse=True)
+    return first[inverse]
+
+
+def _clusters(known: np.ndarray, alike) -> np.ndarray:
+    """Labels of the connected parts of items that start in ``known`` parts; ``alike(i, others)`` compares.
 
     Each item is compared only with those that are not yet connected to it.
     """
-    part = np.arange(size)
-    for i in range(size):
+    part = known.copy()
+    for i in range(len(part)):
         others = np.flatnonzero(part[i + 1:] != part[i]) + i + 1
         if len(others):
             joined = np.unique(part[others[alike(i, others)]])
@@ -105,7 +113,7 @@ def _clusters(size: int, alike) -> np.ndarray:
 
 
 def _cells(least: float):
-    def alike_parts(sketches: np.ndarray) -> np.ndarray:
+    def alike_parts(sketches: np.ndarray, known: np.ndarray) -> np.ndarray:
         if len(sketches) == 2:
             return np.array([0, 1 - int((sketches[0] == sketches[1]).sum() >= least * sketches.shape[1])])
         columns = sketches.T.copy()
@@ -114,7 +122,7 @@ def _cells(least: float):
             same = np.add.reduce(columns[:, i + 1:] == columns[:, i, None], axis=0, dtype=np.uint8)
             return same[others - i - 1] >= least * len(columns)
 
-        return _clusters(len(sketches), alike)
+        return _clusters(known, alike)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Nodes arrive one after the other; the last one of a batch may go on in the next.
@@ -123,20 +131,25 @@ def _cells(least: float):
             rows = rest if batch is None else pd.concat([rest, batch], ignore_index=True)
             if rows.empty:
                 continue
-            node, ids = rows["node"].to_numpy(), rows["doc_id"].to_numpy()
+            node, ids, components = (rows[c].to_numpy() for c in ("node", "doc_id", "component"))
             sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(ids), -1)
             starts = np.append(np.flatnonzero(np.append(True, node[1:] != node[:-1])), len(node))
             if batch is not None:
                 rest, starts = rows.iloc[starts[-2]:], starts[:-1]
             cells, members = [], []
             for start, end in zip(starts[:-1], starts[1:]):
-                part = alike_parts(sketches[start:end]) if end - start > 1 else np.zeros(1, int)
-                for label in np.flatnonzero(np.bincount(part) > 1):
-                    found = np.unique(ids[start:end][part == label])
-                    members.append(found)
+                if end - start == 1:
+                    continue
+                known = _known_parts(components[start:end])
+                part = alike_parts(sketches[start:end], known)
+                # Only parts that join several known ones have anything to confirm.
+                for label in np.flatnonzero(np.bincount(part[np.unique(known)]) > 1):
+                    found, places = np.unique(ids[start:end][part == label], return_index=True)
+                    members.append((found, components[start:end][part == label][places]))
                     cells.append(np.full(len(found), xxhash.xxh3_64_intdigest(found.tobytes()) >> 1, np.int64))
             if cells:
-                yield pd.DataFrame({"cell": np.concatenate(cells), "doc_id": np.concatenate(members)})
+                found, known = map(np.concatenate, zip(*members))
+                yield pd.DataFrame({"cell": np.concatenate(cells), "doc_id": found, "component": known})
 
     return run
 
@@ -156,19 +169,19 @@ def _links(words: int, percent: int):
             held[sets[i]] = False
             return 100 * both >= percent * (sizes[i] + sizes[others] - both)
 
-        part = _clusters(len(ids), alike)
+        part = _clusters(_known_parts(cell["component"].to_numpy()), alike)
         linked = part != np.arange(len(ids))
         return pd.DataFrame({"a": ids[part[linked]], "b": ids[linked]})
 
     return run
 
 
-def _nodes(classes: DataFrame) -> DataFrame:
-    """``node, doc_id, sketch`` of every tree node to compare, of bounded size."""
+def _nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``node, doc_id`` of the tree nodes of bounded size, and of those that no token splits."""
     sketches = classes.select("doc_id", "sketch")
     active = classes.select("doc_id", F.posexplode("roots").alias("tree", "token")).select(
         "doc_id", "tree", F.xxhash64("tree", "token").alias("node"))
-    found = []
+    found, unsplit = [], []
     for level in range(1, DEPTH + 2):
         sizes = active.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = stored(active.join(sizes, "node"), "tree-nodes")
@@ -177,7 +190,7 @@ def _nodes(classes: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         if level > DEPTH:
-            found.append(_blocks(large))
+            unsplit.append(large.select("node", "doc_id"))
             break
         token = F.expr(f"substring(sketch, tree * {DEPTH + 1} + {level + 1}, 1)")
         below = stored(large.join(sketches, "doc_id").select(
@@ -185,20 +198,53 @@ def _nodes(classes: DataFrame) -> DataFrame:
         # A child with more than half of its parent's documents: the token splits nothing.
         masses = stored(below.groupBy("parent", "size", "node").count().where("2 * count > size")
                         .select(F.col("parent").alias("node")), "tree-masses")
-        found.append(_blocks(large.join(masses, "node", "left_semi")))
+        unsplit.append(large.join(masses, "node", "left_semi").select("node", "doc_id"))
         active = below.join(masses.select(F.col("node").alias("parent")), "parent", "left_anti").select("doc_id", "tree", "node")
-    return reduce(DataFrame.union, found).join(sketches, "doc_id")
+    return reduce(DataFrame.union, found), reduce(DataFrame.union, unsplit) if unsplit else None
+
+
+def _masses(unsplit: DataFrame) -> DataFrame:
+    """``mass, doc_id``: unsplit nodes, with those that share documents joined."""
+    unsplit = stored(unsplit.distinct(), "unsplit-nodes")
+    shared = unsplit.groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_set("node").alias("nodes"))
+    joined = components(shared.select("a", F.explode("nodes").alias("b")).distinct()).withColumnRenamed("doc_id", "node")
+    return stored(unsplit.join(joined, "node", "left").select(
+        F.coalesce("component", "node").alias("mass"), "doc_id").distinct(), "masses")
+
 
+def _blocks(masses: DataFrame) -> DataFrame:
+    """``node, doc_id``: masses cut into blocks of ``NODE`` documents that share ``PIVOTS`` of them."""
+    blocks = F.ceil(F.count(F.lit(1)) / (NODE - PIVOTS)).cast("int").alias("blocks")
+    pivots = masses.groupBy("mass").agg(blocks, F.array(*[
+        F.min_by("doc_id", F.xxhash64("mass", "doc_id", F.lit(k))) for k in range(PIVOTS)]).alias("pivots"))
+    dealt = masses.join(pivots.select("mass", "blocks"), "mass").select(
+        "mass", F.pmod(F.xxhash64("mass", "doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id")
+    pivots = (pivots.select("mass", "pivots", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+              .select("mass", "block", F.explode("pivots").alias("doc_id")))
+    return dealt.union(pivots).select(F.xxhash64("mass", "block").alias("node"), "doc_id")
 
-def _blocks(large: DataFrame) -> DataFrame:
-    """Cut unsplit nodes into blocks of ``NODE`` documents that share ``PIVOTS`` of them."""
-    large = large.where(F.col("tree") < MASS_TREES).withColumn("blocks", F.ceil(F.col("size") / (NODE - PIVOTS)).cast("int"))
-    pivots = large.groupBy("node", "blocks").agg(F.array(*[
-        F.min_by("doc_id", F.xxhash64("node", "doc_id", F.lit(k))) for k in range(PIVOTS)]).alias("pivots"))
-    pivots = (pivots.select("node", "pivots", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-              .select("node", "block", F.explode("pivots").alias("doc_id")))
-    dealt = large.select("node", F.pmod(F.xxhash64("node", "doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id")
-    return dealt.union(pivots).select(F.xxhash64("node", "block").alias("node"), "doc_id")
+
+def _block_pairs(masses: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node, doc_id, component``: pairs of blocks that hold every unconnected pair of a mass.
+
+    Two documents in different components aren't both in the mass's largest one.  So blocks
+    of documents outside it are paired with all blocks, and those inside only with them.
+    """
+    known = masses.join(roots, "doc_id", "left").select("mass", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = known.groupBy("mass", "component").count().groupBy("mass").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"), F.max("count").alias("inside"))
+
+    def blocks(size: Column) -> Column:
+        return F.ceil(2 * size / NODE).cast("int")
+
+    counts = largest.where(F.col("all") > F.col("inside")).select(
+        "mass", "largest", blocks(F.col("all") - F.col("inside")).alias("outer"), blocks(F.col("inside")).alias("inner"))
+    outside, number = F.col("component") != F.col("largest"), F.xxhash64("doc_id", "mass")
+    placed = known.join(counts, "mass").withColumn("block", F.when(outside, F.pmod(number, F.col("outer"))).otherwise(
+        F.col("outer") + F.pmod(number, F.col("inner"))).cast("int"))
+    last = F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last))).where("block <> other")
+    return paired.select(F.xxhash64("mass", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "doc_id", "component")
 
 
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -215,13 +261,26 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_hash").agg(
         F.min_by(F.struct("doc_id", "roots", "sketch"), "doc_id").alias("first")).select("set_hash", "first.*"), "classes")
-    # Most nodes are tiny, so a task gets its nodes in a row and not each by itself.
-    cells = stored(_nodes(classes).repartition("node").sortWithinPartitions("node", "doc_id").mapInPandas(
-        _cells(percent / 100 - MARGIN), "cell long, doc_id long").distinct(), "cells")
-    # Merged at every size: the cells of a large corpus are too many to send to each task.
-    edges = stored(cells.join(texts.hint("merge"), "doc_id").groupBy("cell").applyInPandas(
-        _links(words, percent), "a long, b long").distinct(), "links")
+
+    def confirmed(nodes: DataFrame) -> DataFrame:
+        # Most nodes are tiny, so a task gets its nodes in a row and not each by itself.
+        cells = stored(nodes.join(classes.select("doc_id", "sketch"), "doc_id").repartition("node")
+                       .sortWithinPartitions("node", "doc_id").mapInPandas(
+            _cells(percent / 100 - MARGIN), "cell long, doc_id long, component long").distinct(), "cells")
+        # Merged at every size: the cells of a large corpus are too many to send to each task.
+        return stored(cells.join(texts.hint("merge"), "doc_id").groupBy("cell").applyInPandas(
+            _links(words, percent), "a long, b long").distinct(), "links")
+
+    nodes, unsplit = _nodes(classes)
+    masses = None if unsplit is None else _masses(unsplit)
+    if masses is not None:
+        nodes = nodes.union(_blocks(masses))
+    edges = confirmed(nodes.withColumn("component", F.col("doc_id")))
     roots = components(edges)
+    if masses is not None:
+        pairs = stored(_block_pairs(masses, roots), "block-pairs")
+        if not pairs.isEmpty():
+            roots = components(edges.union(confirmed(pairs)))
     named = classes.select("set_hash", "doc_id").join(roots, "doc_id", "left").select(
         "set_hash", F.coalesce("component", "doc_id").alias("component"))
     return signed.join(named, "set_hash", "left").select(

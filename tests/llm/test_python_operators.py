@@ -52,6 +52,18 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     assert left.columns == table.columns and {r["doc_id"] for r in left.collect()} == set(root)
 
 
+def test_copies_that_resemble_only_their_original_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE", 20)
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(100)]
+    texts = [" ".join(original)]
+    for copy in range(300):  # 93 of 107 words in common with the original, about 87 of 113 with each other
+        changed = set(rng.sample(range(100), 7))
+        texts.append(" ".join(f"c{copy}x{i}" if i in changed else w for i, w in enumerate(original)))
+    got = near_dedup.near_groups(docs(spark, list(enumerate(texts, 1))), 1, 85)
+    assert {r["component_id"] for r in got.collect()} == {1}
+
+
 def test_no_documents_have_no_near_copies(spark):
     assert near_dedup.near_groups(docs(spark, [])).count() == 0
 
