@@ -37,6 +37,10 @@ TREES = 10
 DEPTH = 6
 #: Nodes up to this many documents are compared exhaustively.
 NODE = 1000
+#: A large child with more than this part of its parent's documents is a mass.  Copies of one
+#: original share a token more often, pages with a common passage of half their text less often;
+#: those are branched by further tokens, as are the smaller children.
+UNSPLIT = 0.75
 #: Members that all blocks of a mass share.
 PIVOTS = 8
 #: A pair whose sketches agree this much less than the wanted similarity is still confirmed:
@@ -194,12 +198,11 @@ def _nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             break
         token = F.expr(f"substring(sketch, tree * {DEPTH + 1} + {level + 1}, 1)")
         below = stored(large.join(sketches, "doc_id").select(
-            "doc_id", "tree", F.col("node").alias("parent"), "size", F.xxhash64("node", token).alias("node")), "tree-children")
-        # A child with more than half of its parent's documents: the token splits nothing.
-        masses = stored(below.groupBy("parent", "size", "node").count().where("2 * count > size")
-                        .select(F.col("parent").alias("node")), "tree-masses")
-        unsplit.append(large.join(masses, "node", "left_semi").select("node", "doc_id"))
-        active = below.join(masses.select(F.col("node").alias("parent")), "parent", "left_anti").select("doc_id", "tree", "node")
+            "doc_id", "tree", "size", F.xxhash64("node", token).alias("node")), "tree-children")
+        masses = stored(below.groupBy("node", "size").count().where((F.col("count") > NODE) & (F.col("count") > UNSPLIT * F.col("size")))
+                        .select("node"), "tree-masses")
+        unsplit.append(below.join(masses, "node", "left_semi").select("node", "doc_id"))
+        active = below.join(masses, "node", "left_anti").select("doc_id", "tree", "node")
     return reduce(DataFrame.union, found), reduce(DataFrame.union, unsplit) if unsplit else None
 
 

@@ -64,6 +64,27 @@ def test_copies_that_resemble_only_their_original_are_linked(spark, monkeypatch)
     assert {r["component_id"] for r in got.collect()} == {1}
 
 
+def test_copies_among_pages_with_a_long_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE", 20)
+    common = [f"w{i}" for i in range(85)]
+    pages = [common + [f"p{page}x{i}" for i in range(15)] for page in range(300)]  # 85 of 115 words in common
+    twins = [page[:-2] + [f"t{i}", f"u{i}"] for i, page in enumerate(pages[:30])]
+    table = docs(spark, [(i, " ".join(page)) for i, page in enumerate(pages + twins)])
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_groups(table, 1, 85).collect()}
+    assert got == {i: i % 300 for i in range(330)}
+
+
+def test_a_token_that_half_of_a_node_shares_still_splits_it(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE", 20)
+    sketch = [bytearray([1] * 70) for _ in range(100)]
+    for i in range(40):
+        sketch[i][1] = 2 + i // 4  # the second token of the first tree
+    rows = [(i, [7], bytes(s)) for i, s in enumerate(sketch)]
+    nodes, unsplit = near_dedup._nodes(spark.createDataFrame(rows, "doc_id BIGINT, roots ARRAY<BIGINT>, sketch BINARY"))
+    assert {r["doc_id"] for r in unsplit.collect()} == set(range(40, 100))
+    assert nodes.groupBy("node").count().collect() and {r["doc_id"] for r in nodes.collect()} == set(range(40))
+
+
 def test_no_documents_have_no_near_copies(spark):
     assert near_dedup.near_groups(docs(spark, [])).count() == 0
 
