@@ -43,9 +43,10 @@ NODE = 1000
 UNSPLIT = 0.75
 #: Members that all blocks of a mass share.
 PIVOTS = 8
-#: A pair whose sketches agree this much less than the wanted similarity is still confirmed:
-#: four standard deviations of the estimate from ``TREES * (DEPTH + 1)`` tokens.
-MARGIN = 0.17
+#: A pair whose sketches agree this much less than the wanted similarity is still confirmed.
+#: All trees use the same ``TREES * (DEPTH + 1)`` tokens for it, so the margin is wide enough
+#: to lose fewer pairs than the trees do.
+MARGIN = 0.28
 
 _MIX = np.random.default_rng(11).integers(1, 2**63, size=(2, TREES * (DEPTH + 1), 1), dtype=np.uint64)
 _MIX[0] |= np.uint64(1)

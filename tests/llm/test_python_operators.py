@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,14 @@ def test_a_token_that_half_of_a_node_shares_still_splits_it(spark, monkeypatch):
     assert nodes.groupBy("node").count().collect() and {r["doc_id"] for r in nodes.collect()} == set(range(40))
 
 
+def test_sketches_lose_fewer_pairs_than_trees():
+    tokens = near_dedup.TREES * (near_dedup.DEPTH + 1)
+    for alike in (0.8, 0.85):
+        lost = sum(comb(tokens, k) * alike**k * (1 - alike)**(tokens - k)
+                   for k in range(tokens) if k < (alike - near_dedup.MARGIN) * tokens)
+        assert lost < (1 - alike)**near_dedup.TREES
+
+
 def test_no_documents_have_no_near_copies(spark):
     assert near_dedup.near_groups(docs(spark, [])).count() == 0
 
