@@ -1,8 +1,9 @@
 """Find licences in texts by their sentences.
 
-Each sentence of a text is normalised and looked up among known licence sentences.  The
-identifiers found, in order, are matched against licence rules; a rule that matches uses its
-sentences up, so that a full licence text isn't reported again by one of its sentences.
+A text is normalised and searched for known licence sentences, which may run over lines and
+stand inside longer sentences.  The identifiers found, in order, are matched against licence
+rules; a rule that matches uses its sentences up, so that a full licence text isn't reported
+again by one of its sentences.  SPDX lines name their licences themselves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ SENTENCES = {
     "apache-copy": "you may obtain a copy of the license at",
     "mit-short": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
+    "mit-distributed": "distributed under the mit license",
+    "mit-available": "available under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
                  "documentation files the software to deal in the software without restriction including without limitation the "
                  "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
@@ -35,18 +38,27 @@ SENTENCES = {
                   "following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                  "products derived from this software without specific prior written permission",
-    "gpl3-short": "this work is licensed under the gnu general public license version 3",
+    "gpl3-short": "licensed under the gnu general public license version 3",
     "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
                   "free software foundation either version 3 of the license or at your option any later version",
     "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
                   "free software foundation either version 2 of the license or at your option any later version",
-    "mpl2-terms": "this source code form is subject to the terms of the mozilla public license v",
+    "gpl2-only": "under the terms of the gnu general public license version 2 as published by the free software foundation",
+    "lgpl2-terms": "you can redistribute it and or modify it under the terms of the gnu library general public license as published "
+                   "by the free software foundation either version 2 of the license or at your option any later version",
+    "lgpl21-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published "
+                    "by the free software foundation either version 2 1 of the license or at your option any later version",
+    "lgpl3-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published "
+                   "by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl3-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published "
+                   "by the free software foundation either version 3 of the license or at your option any later version",
+    "mpl2-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-short": "licensed under cc by 4 0",
     "cc-by-sa-short": "licensed under cc by sa 4 0",
     "cc-by-nc-short": "licensed under cc by nc 4 0",
-    "cc-by-full": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa-full": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "cc-by-nc-full": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-full": "licensed under a creative commons attribution 4 0 international license",
+    "cc-by-sa-full": "licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc-by-nc-full": "licensed under a creative commons attribution noncommercial 4 0 international license",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "reserved": "all rights reserved",
 }
@@ -61,10 +73,17 @@ RULES = [
     ("Apache-2.0", ["apache-short"]),
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-licensed"]),
+    ("MIT", ["mit-distributed"]),
+    ("MIT", ["mit-available"]),
     ("ISC", ["isc-grant"]),
     ("GPL-3.0", ["gpl3-short"]),
     ("GPL-3.0", ["gpl3-terms"]),
     ("GPL-2.0", ["gpl2-terms"]),
+    ("GPL-2.0", ["gpl2-only"]),
+    ("LGPL-2.0", ["lgpl2-terms"]),
+    ("LGPL-2.1", ["lgpl21-terms"]),
+    ("LGPL-3.0", ["lgpl3-terms"]),
+    ("AGPL-3.0", ["agpl3-terms"]),
     ("MPL-2.0", ["mpl2-terms"]),
     ("CC-BY-4.0", ["cc-by-short"]),
     ("CC-BY-4.0", ["cc-by-full"]),
@@ -77,20 +96,32 @@ RULES = [
 ]
 
 
+#: An SPDX line: licence identifiers joined by AND, OR and WITH, perhaps in brackets.
+SPDX = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+
+
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known sentences in a text, in order.
 
-    A sentence ends at punctuation before white space or at a blank line and may run over
-    lines.  Where it isn't known, its last line is tried, as a line above it may lack a stop.
+    Only letters and digits count, so line breaks, comment signs and punctuation inside a
+    sentence don't matter.  Of sentences that start at the same word the longest is taken.
     """
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
+    longest_first = "|".join(sorted(SENTENCES.values(), key=len, reverse=True))
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^a-z0-9]+", " ")
+    return F.transform(F.regexp_extract_all(plain, F.lit(rf"\b({longest_first})\b"), F.lit(1)),
+                       lambda sentence: F.element_at(known, sentence))
 
-    def look_up(part: Column) -> Column:
-        return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " ")))
 
-    units = F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?:])\s+|\n\s*\n")
-    return F.filter(F.transform(units, lambda unit: F.coalesce(look_up(unit), look_up(F.substring_index(unit, "\n", -1)))),
-                    lambda name: name.isNotNull())
+def spdx_licences(text: Column) -> Column:
+    """Licences named in the SPDX lines of a text, without exceptions and "only" or "or later"."""
+    names = F.create_map(*[F.lit(x) for name in dict(RULES) for x in (name.lower(), name)])
+    lines = F.transform(F.regexp_extract_all(text, F.lit(SPDX), F.lit(1)),
+                        lambda line: F.split(F.regexp_replace(line, r"(?i)\s+WITH\s+[\w.+-]+", ""), r"(?i)\s+(?:AND|OR)\s+"))
+    found = F.transform(F.flatten(lines), lambda name: F.regexp_replace(name, r"(?i)[()]|(?:-only|-or-later)?[.+-]*\)*$", ""))
+    found = F.transform(found, lambda name: F.coalesce(F.try_element_at(names, F.lower(name)), name))
+    return F.when(F.contains(F.lower(text), F.lit("spdx-license-identifier:")), F.filter(found, lambda name: name != "")).otherwise(
+        F.array().cast("array<string>"))
 
 
 def match_rules(names: Column) -> Column:
@@ -113,8 +144,8 @@ def match_rules(names: Column) -> Column:
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, sentences, licences``; both lists are empty where none is known."""
-    found = docs.select("doc_id", licence_sentences(F.col("text")).alias("sentences"))
-    return found.withColumn("licences", match_rules(F.col("sentences")))
+    found = docs.select("doc_id", licence_sentences(F.col("text")).alias("sentences"), spdx_licences(F.col("text")).alias("spdx"))
+    return found.select("doc_id", "sentences", F.array_union(match_rules(F.col("sentences")), "spdx").alias("licences"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,28 @@ def test_licences_follow_ordered_rules(spark):
     df = docs(spark, [(i, t, "x") for i, t in enumerate(texts)])
     got = {r["doc_id"]: r["licences"] for r in licenses.find_licences(df).collect()}
     assert got == {0: ["MIT"], 1: [], 2: ["MIT"], 3: ["CC-BY-NC-4.0", "all-rights-reserved"], 4: [], 5: [], 6: []}
+
+
+def test_licence_notices_as_they_are_worded(spark):
+    def gnu(name, version, stop=";"):
+        return (f"This program is free software{stop} you can redistribute it and/or modify\n * it under the terms of the GNU {name} "
+                f"License as published by\n * the Free Software Foundation{stop} either version {version} of the License, or\n"
+                " * (at your option) any later version.\n *\n * This program is distributed in the hope that it will be useful")
+
+    cases = [
+        ("Released under the MIT License\nMore text follows here.", ["MIT"]),
+        ("This project is released under the MIT License.", ["MIT"]),
+        (gnu("General Public", "2"), ["GPL-2.0"]),
+        (gnu("General Public", "3", ":"), ["GPL-3.0"]),
+        (gnu("Lesser General Public", "2.1"), ["LGPL-2.1"]),
+        (gnu("Lesser General Public", "3"), ["LGPL-3.0"]),
+        (gnu("Affero General Public", "3", ","), ["AGPL-3.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0\nint x;", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: (mit OR Apache-2.0)\n# More", ["MIT", "Apache-2.0"]),
+        ("/* SPDX-License-Identifier: Zlib */", ["Zlib"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("We permitted the licensees to leave.", []),
+    ]
+    df = docs(spark, [(i, text, "x") for i, (text, _) in enumerate(cases)])
+    got = {r["doc_id"]: r["licences"] for r in licenses.find_licences(df).collect()}
+    assert got == {i: licences for i, (_, licences) in enumerate(cases)}
