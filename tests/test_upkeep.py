@@ -77,6 +77,14 @@ def test_live_lookups_land_once(spark, scratch):
     assert cat.read("api_responses").count() == 4
 
 
+def test_legacy_titles_answer_every_blank_movie(spark, scratch):
+    store_table(spark, scratch, "movies", [{"id": i} for i in (5, 7, 8, 35)])
+    store_table(spark, scratch, "api_responses", [])
+    store_table(spark, scratch, "legacy_movies", [{"id": i, "title": f"Title {i}"} for i in (5, 7, 35)])
+    assert _rows(upkeep.live_details_refresh(spark, scratch)) == sorted([
+        (5, 200, 1, "Title 5"), (7, 200, 1, "Title 7"), (8, 404, 1, None), (35, 200, 1, "Title 35")], key=str)
+
+
 def test_catch_up_resumes_after_a_failed_step(spark, scratch, monkeypatch):
     """One movie and one show are listed; the credits steps are left out to keep the test short."""
     store_table(spark, scratch, "movies", [{"id": 1, "title": "One"}])
