@@ -7,9 +7,11 @@ which loses the arc ``v``; wherever ``u`` could be said, ``w`` can be said too,
 to where ``v`` led.  As a state differs from the one it was copied from by one lost arc,
 only that arc is kept, with the number of the merge.
 
-Any text has exactly one path through the automaton, and so has each of its beginnings.  An
-encoder follows that path from left to right, without queues of merges.  Decoding emits the
-labels of the arcs.
+Any text has exactly one path through the automaton, and so has each of its beginnings.  To
+read bytes, all arcs that may be under way are followed at once.  The sets of them are the
+states of a deterministic automaton over bytes, whose table is filled as texts need it.  A
+word is then read by one look-up per byte, and the last token of each beginning gives its
+path.  Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -32,41 +34,49 @@ from reelhouse.llm.token_counts import byte_letters
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Texts whose tokens a worker remembers before it starts over, and their greatest length.
-REMEMBERED, LONGEST = 500_000, 64
+#: Marks that are a word of their own after letters.
+MARKS = "!#$%&()*+,-./:;=?@[]{}"
+
+#: Texts whose tokens a worker remembers in each of two generations, and their greatest length.
+REMEMBERED, LONGEST = 300_000, 64
+#: Sets of arcs that the table of transitions holds before it starts anew.
+MOST_SETS = 200_000
 
 #: Marks a token that no merge made, and the time after the last merge.
 NONE, EVER = -1, 1 << 40
 
 
 class Remembered(dict):
-    """Results of ``find`` by text.  All are forgotten when there are too many."""
+    """Results of ``find`` by text.  When full, those not asked for since it was last full go."""
 
     def __init__(self, find):
         super().__init__()
-        self.find = find
+        self.find, self.older = find, {}
 
     def __missing__(self, text: str) -> bytes:
-        found = self.find(text)
+        found = self.older.get(text)
+        if found is None:
+            found = self.find(text)
         if len(text) <= LONGEST:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[text] = found
         return found
 
 
 class Automaton:
-    """The arcs of a merge list, with a table of the transitions that were asked for.
+    """The arcs of a merge list, and the transitions between sets of arcs under way.
 
     ``lost`` maps a token and the arc that the state after it lost to the number of that
     merge; ``parts`` has the two tokens that each was made of and ``born`` its merge.
     """
 
     def __init__(self, labels: list[bytes | None], merges: Iterable[tuple[int, int, int]]):
-        self.labels, self.lost = labels, {}
+        self.lost: dict[int, int] = {}
         self.parts, self.born = [(NONE, NONE)] * len(labels), [NONE] * len(labels)
-        self.table: dict[int, bool] = {}
-        spoken = {token for token, label in enumerate(labels) if label is not None and len(label) == 1}
+        self.sizes = [len(label or b"") for label in labels]
+        spoken = {token for token, size in enumerate(self.sizes) if size == 1}
         for time, (left, right, made) in enumerate(merges):
             if made in spoken:
                 raise ValueError(f"two merges make the token {made}")
@@ -74,16 +84,24 @@ class Automaton:
                 spoken.add(made)
             self.parts[made], self.born[made] = (left, right), time
             self.lost[left << 32 | right] = time
-        self.arcs, self.ends = {}, {}
-        nodes = 1
+        #: Labels as a trie: children by ``node << 8 | byte``, the token that ends at a node.
+        self.children: dict[int, int] = {}
+        self.ends, self.inner = [NONE], {0}
         for token in spoken:
             node = 0
             for byte in labels[token]:
-                if (after := self.arcs.get(node << 8 | byte)) is None:
-                    after = self.arcs[node << 8 | byte] = nodes
-                    nodes += 1
-                node = after
+                if node << 8 | byte not in self.children:
+                    self.children[node << 8 | byte] = len(self.ends)
+                    self.ends.append(NONE)
+                    self.inner.add(node)
+                node = self.children[node << 8 | byte]
             self.ends[node] = token
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start the table anew with the set of arcs at the beginning of a word."""
+        self.sets, self.last, self.table = [((0, NONE),)], [NONE], {}
+        self.numbers = {self.sets[0]: 0}
 
     def _follows(self, last: int, token: int) -> bool:
         """Whether the state after ``last`` has the arc ``token``.
@@ -102,37 +120,47 @@ class Automaton:
             start, start_until = self.parts[start][0], self.born[start]
         return True
 
-    def encode(self, word: bytes) -> list[int]:
-        """The tokens of a word: the labels on its one path.
+    def _advance(self, number: int, byte: int) -> int:
+        """The set of arcs after one more byte, and in ``last`` the token that ends there.
 
-        The longest arc is tried first.  A beginning has one path too, so no place in the
-        word is reached twice on the way back from a dead end.
+        An arc under way is a node of the trie and the token before it.  Of the arcs that
+        end, only one belongs to a path, and the next arc starts after it.
         """
-        arcs, ends, table, size = self.arcs, self.ends, self.table, len(word)
-        at, state, path, untried = 0, NONE, [], []
-        while at < size:
-            node, open_arcs = 0, []
-            for end in range(at, size):
-                node = arcs.get(node << 8 | word[end])
-                if node is None:
-                    break
-                if node in ends:
-                    open_arcs.append((end + 1, ends[node]))
-            untried.append(open_arcs)
-            while True:
-                while not untried[-1]:
-                    untried.pop()
-                    path.pop()
-                after, token = untried[-1].pop()
-                state = path[-1] if path else NONE
-                known = state == NONE or table.get(state << 32 | token)
-                if known is None:
-                    known = table[state << 32 | token] = self._follows(state, token)
-                if known:
-                    break
-            path.append(token)
-            at = after
-        return path
+        under_way, ended = [], NONE
+        for node, before in self.sets[number]:
+            node = self.children.get(node << 8 | byte)
+            if node is None:
+                continue
+            token = self.ends[node]
+            if token != NONE and ended == NONE and (before == NONE or self._follows(before, token)):
+                ended = token
+            if node in self.inner:
+                under_way.append((node, before))
+        found = *under_way, (0, ended)
+        after = self.numbers.get(found)
+        if after is None:
+            after = self.numbers[found] = len(self.sets)
+            self.sets.append(found)
+            self.last.append(ended)
+        self.table[number << 8 | byte] = after
+        return after
+
+    def encode(self, word: bytes) -> list[int]:
+        """The tokens of a word: the labels on its one path."""
+        if len(self.sets) > MOST_SETS:
+            self._forget()
+        known, last, passed, at = self.table.get, self.last, [], 0
+        for byte in word:
+            after = known(at << 8 | byte)
+            at = self._advance(at, byte) if after is None else after
+            passed.append(at)
+        tokens, end = [], len(word)
+        while end:
+            token = last[passed[end - 1]]
+            tokens.append(token)
+            end -= self.sizes[token]
+        tokens.reverse()
+        return tokens
 
 
 def read_tokenizer(path: str) -> tuple[list[bytes | None], list[tuple[int, int, int]], dict[str, int]]:
@@ -149,24 +177,32 @@ def read_tokenizer(path: str) -> tuple[list[bytes | None], list[tuple[int, int,
     return labels, [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], special
 
 
-class Codec:
-    """Texts to tokens and back.  Special tokens in a text are kept whole."""
+class Encoder:
+    """Texts to tokens.  Special tokens in a text are kept whole."""
 
     def __init__(self, labels: list[bytes | None], merges: list[tuple[int, int, int]], special: dict[str, int]):
         self.special = special
         self.automaton = Automaton(labels, merges)
-        self.labels = list(labels)
-        for text, token in self.special.items():
-            self.labels[token] = text.encode()
         self.words = regex.compile(WORDS)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         #: A space inside a longer stretch of white space.
         self.wide = re.compile(r"\s \s")
-        self.known_words = Remembered(lambda word: array("i", self.automaton.encode(word.encode())).tobytes())
-        self.known_parts = Remembered(lambda part: self._words(" " + part))
+        self.known = Remembered(self._part)
+
+    def _word(self, word: str) -> bytes:
+        return array("i", self.automaton.encode(word.encode())).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        """The tokens of a space and what follows it, mostly a word with or without a mark."""
+        if part.isalpha():
+            return self._word(" " + part)
+        word = part.rstrip(MARKS)
+        if word.isalpha():
+            return self.known[word] + self._word(part[len(word):])
+        return self._words(" " + part)
 
     def _words(self, text: str) -> bytes:
-        return b"".join(map(self.known_words.__getitem__, self.words.findall(text)))
+        return b"".join(map(self._word, self.words.findall(text)))
 
     def _plain(self, text: str) -> bytes:
         """The tokens of a text without special tokens.
@@ -177,7 +213,7 @@ class Codec:
         if self.wide.search(text):
             return self._words(text)
         first, *parts = text.split(" ")
-        return self._words(first) + b"".join(map(self.known_parts.__getitem__, parts))
+        return self._words(first) + b"".join(map(self.known.__getitem__, parts))
 
     def encode(self, text: str) -> bytes:
         """The tokens of a text, as 32-bit numbers."""
@@ -185,33 +221,35 @@ class Codec:
         return b"".join(array("i", [self.special[part]]).tobytes() if place % 2 else self._plain(part)
                         for place, part in enumerate(parts))
 
-    def decode(self, tokens: list[int]) -> str:
-        return b"".join(map(self.labels.__getitem__, tokens)).decode("utf-8", "replace")
-
 
 def byte_pair_codec(spark: SparkSession, path: str):
     """Column functions ``encode(text)`` to an array of token ids, and ``decode(ids)`` to text.
 
     Both treat null as empty.  Only the session's driver reads the file at ``path``.  A worker
-    builds the codec from what it is sent once, and keeps the words it has seen for its next
-    tasks.
+    builds the automaton from what it is sent once, and keeps the words it has seen for its
+    next tasks.
     """
-    shared = spark.sparkContext.broadcast({"tokenizer": read_tokenizer(path)})
-
-    def codec() -> Codec:
-        if "codec" not in shared.value:
-            shared.value["codec"] = Codec(*shared.value.pop("tokenizer"))
-        return shared.value["codec"]
+    labels, merges, special = read_tokenizer(path)
+    shared = spark.sparkContext.broadcast({"tokenizer": (labels, merges, special)})
+    spoken = list(labels)
+    for text, token in special.items():
+        spoken[token] = text.encode()
+    shared_labels = spark.sparkContext.broadcast(spoken)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(*kept.pop("tokenizer"))
         for texts in batches:
-            tokens = [codec().encode(text or "") for text in texts.to_pylist()]
+            tokens = [kept["encoder"].encode(text.as_py() or "") for text in texts]
             ends = np.cumsum([0, *(len(t) // 4 for t in tokens)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(tokens), np.int32))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        label = shared_labels.value.__getitem__
         for lists in batches:
-            yield pa.array([codec().decode(tokens or []) for tokens in lists.to_pylist()], pa.string())
+            yield pa.array([b"".join(map(label, tokens.values.to_numpy().tolist() if tokens.is_valid else []))
+                            .decode("utf-8", "replace") for tokens in lists], pa.string())
 
     return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
 
