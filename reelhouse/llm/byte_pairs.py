@@ -38,9 +38,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 MARKS = "!#$%&()*+,-./:;=?@[]{}"
 
 #: Texts whose tokens a worker remembers in each of two generations, and their greatest length.
-REMEMBERED, LONGEST = 300_000, 64
+REMEMBERED, LONGEST = 120_000, 64
 #: Sets of arcs that the table of transitions holds before it starts anew.
-MOST_SETS = 200_000
+MOST_SETS = 100_000
 
 #: Marks a token that no merge made, and the time after the last merge.
 NONE, EVER = -1, 1 << 40
