@@ -38,12 +38,14 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 MARKS = "!#$%&()*+,-./:;=?@[]{}"
 
 #: Texts whose tokens a worker remembers in each of two generations, and their greatest length.
-REMEMBERED, LONGEST = 120_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 #: Sets of arcs that the table of transitions holds before it starts anew.
-MOST_SETS = 100_000
+MOST_SETS = 200_000
 
 #: Marks a token that no merge made, and the time after the last merge.
 NONE, EVER = -1, 1 << 40
+#: The bits of an arc under way that name the token before it.
+AFTER = (1 << 24) - 1
 
 
 class Remembered(dict):
@@ -100,7 +102,7 @@ class Automaton:
 
     def _forget(self) -> None:
         """Start the table anew with the set of arcs at the beginning of a word."""
-        self.sets, self.last, self.table = [((0, NONE),)], [NONE], {}
+        self.sets, self.last, self.table = [(0,)], [NONE], {}
         self.numbers = {self.sets[0]: 0}
 
     def _follows(self, last: int, token: int) -> bool:
@@ -123,20 +125,21 @@ class Automaton:
     def _advance(self, number: int, byte: int) -> int:
         """The set of arcs after one more byte, and in ``last`` the token that ends there.
 
-        An arc under way is a node of the trie and the token before it.  Of the arcs that
-        end, only one belongs to a path, and the next arc starts after it.
+        An arc under way is a node of the trie and the token before it, in one number.  Of the
+        arcs that end, only one belongs to a path, and the next arc starts after it.
         """
         under_way, ended = [], NONE
-        for node, before in self.sets[number]:
-            node = self.children.get(node << 8 | byte)
+        for arc in self.sets[number]:
+            before = (arc & AFTER) - 1
+            node = self.children.get(arc >> 24 << 8 | byte)
             if node is None:
                 continue
             token = self.ends[node]
             if token != NONE and ended == NONE and (before == NONE or self._follows(before, token)):
                 ended = token
             if node in self.inner:
-                under_way.append((node, before))
-        found = *under_way, (0, ended)
+                under_way.append(node << 24 | before + 1)
+        found = *under_way, ended + 1
         after = self.numbers.get(found)
         if after is None:
             after = self.numbers[found] = len(self.sets)
