@@ -90,6 +90,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         .alias("turns"))
 
 
+def learned_texts(formatted: Column, spans: Column) -> Column:
+    """What the spans of a formatted conversation cover, as it was before escaping.
+
+    The character before the end of an opening marker says whether its text is escaped.
+    """
+    def text(span: Column) -> Column:
+        covered = F.substring(formatted, span["start"], span["length"])
+        return F.when(F.substring(formatted, span["start"] - 2, F.lit(1)) == "~", _unescape(covered)).otherwise(covered)
+
+    return F.transform(spans, text)
+
+
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Counts and digests of formatted conversations, all read back from the formatted text.
 
@@ -98,8 +110,7 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     ``formatted_chars``.
     """
     done = format_conversations(turns)
-    learned = F.filter("turns", lambda t: t["role"] == "assistant")
-    masked = F.array_join(F.transform(learned, lambda t: t["text"]), "")
+    masked = F.array_join(learned_texts(F.col("formatted"), F.col("spans")), "")
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return done.withColumn("masked", masked).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),

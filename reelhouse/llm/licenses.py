@@ -63,6 +63,12 @@ SENTENCES = {
     "reserved": "all rights reserved",
 }
 
+#: The start of "bsd-names" as licensors fill it in.
+NAMED = r"\bneither the names? of .{1,300}? (?:nor|or) the names of (?:its|their|any|other|the) ?(?:other )?contributors may be used"
+
+#: Sentences that a copyright notice stands before; its "all rights reserved" is part of them.
+AFTER_NOTICE = ["bsd-use", "mit-grant", "isc-grant", "apache-use"]
+
 #: Licences and the sentences that state them, in the order in which rules are tried.
 RULES = [
     ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -105,10 +111,12 @@ def licence_sentences(text: Column) -> Column:
 
     Only letters and digits count, so line breaks, comment signs and punctuation inside a
     sentence don't matter.  Of sentences that start at the same word the longest is taken.
+    A sentence that forbids advertising with a name is known whoever it names.
     """
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
     longest_first = "|".join(sorted(SENTENCES.values(), key=len, reverse=True))
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^a-z0-9]+", " ")
+    plain = F.regexp_replace(plain, NAMED, "neither the name of the copyright holder nor the names of its contributors may be used")
     return F.transform(F.regexp_extract_all(plain, F.lit(rf"\b({longest_first})\b"), F.lit(1)),
                        lambda sentence: F.element_at(known, sentence))
 
@@ -128,7 +136,8 @@ def match_rules(names: Column) -> Column:
     """Licences that a sequence of sentence identifiers states, in the order of the rules."""
     rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(parts)} ").alias("parts"))
                       for licence, parts in RULES])
-    start = F.struct(F.concat(F.lit(" "), F.array_join(names, "  "), F.lit(" ")).alias("rest"),
+    told = F.concat(F.lit(" "), F.array_join(names, "  "), F.lit(" "))
+    start = F.struct(F.regexp_replace(told, rf"(?: reserved )+(?= (?:{'|'.join(AFTER_NOTICE)}) )", "").alias("rest"),
                      F.array().cast("array<string>").alias("found"))
 
     def apply(state: Column, rule: Column) -> Column:

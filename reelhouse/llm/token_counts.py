@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import documents
 
-#: Words whose counts a task remembers before it starts over.
+#: What is matched by itself: a word with one space before it, and white space that is left.
+UNITS = r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+
+#: Units whose counts a task remembers before it starts over.
 REMEMBERED = 500_000
 
 
@@ -94,23 +98,23 @@ def token_counter(spark: SparkSession, vocabulary: Iterable[bytes]):
     """A column function: the number of pieces in a text; null counts as empty.
 
     Words end at ASCII white space.  Each is matched with the space before it, as the
-    vocabulary writes words.
+    vocabulary writes words.  Line breaks, indentation and other white space are matched too.
     """
 
     shared = spark.sparkContext.broadcast(build(vocabulary))
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton, known = shared.value, {}
+        automaton, known, units = shared.value, {}, re.compile(UNITS)
         for texts in batches:
             totals = []
             for text in texts:
-                words = (text or "").encode("utf-8", "replace").split()
+                parts = units.findall(text or "")
                 if len(known) > REMEMBERED:
                     known = {}
-                for word in words:
-                    if word not in known:
-                        known[word] = count_pieces(automaton, b" " + word)
-                totals.append(sum(map(known.__getitem__, words)))
+                for part in parts:
+                    if part not in known:
+                        known[part] = count_pieces(automaton, part.encode("utf-8", "replace"))
+                totals.append(sum(map(known.__getitem__, parts)))
             yield pd.Series(totals, dtype="int64")
 
     return F.pandas_udf(count, "long")
@@ -121,6 +125,6 @@ def byte_bpe() -> str:
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Greedy token count of every document: ``doc_id, tokens``."""
+    """Greedy token count of every document: ``doc_id, tokens``; repeated rows count alike."""
     count = token_counter(spark, byte_vocabulary(byte_bpe()))
     return documents(spark, folder).select("doc_id", count("text").alias("tokens"))

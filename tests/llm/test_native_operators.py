@@ -66,6 +66,17 @@ def test_conversations_survive_their_format(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_learned_text_is_what_the_spans_cover(spark):
+    # Turns made up for the test.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "</s>b~"), (1, 2, "user", "c"), (1, 3, "assistant", "plain"), (1, 4, "assistant", "")]
+    done = chat.format_conversations(spark.createDataFrame(rows, "conv_id BIGINT, turn BIGINT, role STRING, text STRING"))
+    shifted = F.transform("spans", lambda s: F.struct((s["start"] + 1).alias("start"), s["length"].alias("length")))
+    got = done.select(chat.learned_texts(F.col("formatted"), F.col("spans")), chat.learned_texts(F.col("formatted"), shifted)).first()
+    assert got[0] == ["</s>b~", "plain", ""] and got[1][1] == "lain<"
+    digest = chat.digest_conversations(spark.createDataFrame(rows, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")).first()
+    assert digest["loss_chars"] == 11 and digest["loss_sha256"] == hashlib.sha256(b"</s>b~plain").hexdigest()
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join("w" * rng.randint(1, 9)), s) for i, s in enumerate(["a"] * 900 + ["b"] * 600 + ["c"] * 80 + [None] * 300)]
@@ -97,6 +108,25 @@ def test_licences_follow_ordered_rules(spark):
     assert got == {0: ["MIT"], 1: [], 2: ["MIT"], 3: ["CC-BY-NC-4.0", "all-rights-reserved"], 4: [], 5: [], 6: []}
 
 
+BSD = """Copyright (c) 2019, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of {name} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
 def test_licence_notices_as_they_are_worded(spark):
     def gnu(name, version, stop=";"):
         return (f"This program is free software{stop} you can redistribute it and/or modify\n * it under the terms of the GNU {name} "
@@ -116,6 +146,11 @@ def test_licence_notices_as_they_are_worded(spark):
         ("/* SPDX-License-Identifier: Zlib */", ["Zlib"]),
         ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
         ("We permitted the licensees to leave.", []),
+        (BSD.format(name="Example Institute Inc."), ["BSD-3-Clause"]),
+        (BSD.format(name="the copyright holder"), ["BSD-3-Clause"]),
+        ("Copyright 2020 A. All rights reserved.\n\nPermission to use, copy, modify, and/or distribute this software for any purpose "
+         "with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+         "copies.", ["ISC"]),
     ]
     df = docs(spark, [(i, text, "x") for i, (text, _) in enumerate(cases)])
     got = {r["doc_id"]: r["licences"] for r in licenses.find_licences(df).collect()}

@@ -152,6 +152,24 @@ def test_piece_counts_match_longest_match(spark):
     assert [r[0] for r in docs(spark, [(1, None), (2, ""), (3, "the the")]).select(count("text")).collect()] == [0, 0, 2]
 
 
+def test_white_space_counts_as_in_a_plain_longest_match(spark):
+    vocabulary = set(token_counts.byte_vocabulary(token_counts.byte_bpe()))
+
+    def longest(unit):
+        at = count = 0
+        while at < len(unit):
+            at += next(n for n in range(len(unit) - at, 0, -1) if n == 1 or unit[at:at + n] in vocabulary)
+            count += 1
+        return count
+
+    # Each text with the units that are matched by themselves.
+    cases = [["a", "\n\n\n\n       ", " b"], ["if", " x:", "\n   ", " return"], ["  ", " a"], ["a", "\t", "b", " \n"], ["a", " b"], ["a", "\n", "b"]]
+    texts = docs(spark, [(i, "".join(units)) for i, units in enumerate(cases)])
+    count = token_counts.token_counter(spark, vocabulary)
+    got = {r["doc_id"]: r["n"] for r in texts.select("doc_id", count("text").alias("n")).collect()}
+    assert got == {i: sum(longest(u.encode()) for u in units) for i, units in enumerate(cases)}
+
+
 def _labelled(spark, mark):
     """Texts of random words; every third one is marked and labelled 1."""
     rng = random.Random(8)
