@@ -240,7 +240,7 @@ def purge_dead_ids(spark: SparkSession, root: str, work: str | None = None) -> D
     cat = open_catalog(spark, root, "purge", work)
     latest = latest_responses(cat.read("api_responses"), "movie_details")
     dead = latest.where(F.col("status") != 200).select("id")
-    out = cat.replace("movies", M.remove_ids(cat.read("movies"), dead))
+    out = cat.change("movies", dead, lambda rows: M.remove_ids(rows, dead))
     return out.select("id", "title", "release_date", "inserted_at", "updated_at")
 
 

@@ -160,12 +160,11 @@ def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed
     # The batch feeds the table update, the applied count and the NULL report; stored
     # once, the payloads are parsed once.
     batch = cat.replace(f"_batch_{spec['step']}", batch)
-    current = cat.read(table)
-    updated = M.update_from_batch(current, batch, attributes, run_ts)
     dead = statuses.where((F.col("status") != 200) & (F.col("status") != 0))
-    applied = batch.join(current.select("id"), "id", "left_semi")
+    applied = batch.join(cat.read(table).select("id"), "id", "left_semi")
     rows_written = applied.count()
-    cat.replace(table, M.remove_ids(updated, dead))
+    cat.change(table, batch.select("id").union(dead.select("id")),
+               lambda rows: M.remove_ids(M.update_from_batch(rows, batch, attributes, run_ts), dead))
     record_nulls(cat, spec["step"], applied, run_ts)
     record_ledger(cat, spec["step"], statuses, run_ts)
     record_skipped(cat, spec["step"], statuses, run_ts)
@@ -246,18 +245,19 @@ def repeated_credits(cat: Catalog, table: str) -> int:
 
 
 def dedup_credit_table(cat: Catalog, table: str, more: DataFrame | None = None) -> int:
-    """Rewrite ``table``, with the rows of ``more`` added, keeping the newest row per credit
-    key; returns rows removed.
+    """Add the rows of ``more`` to ``table`` and keep the newest row per credit key; returns
+    rows removed.
 
-    The search for repeated keys moves key columns only.  The rewrite is skipped when there
-    is nothing to add or remove.
+    The search for repeated keys moves key columns only, and only slots that hold one are
+    written anew.
     """
     keys = _credit_key(table)
-    df = cat.read(table) if more is None else cat.read(table).unionByName(more)
-    repeated = cat.replace(f"_repeated_{table}", M.repeated_keys(df, keys))
+    if more is not None:
+        cat.append(table, more)
+    repeated = cat.replace(f"_repeated_{table}", M.repeated_keys(cat.read(table), keys))
     removed = _excess(repeated)
-    if removed or more is not None:
-        cat.replace(table, M.dedup_repeated(df, repeated, keys))
+    if removed:
+        cat.change(table, repeated.select(F.col(keys[0]).alias("id")), lambda rows: M.dedup_repeated(rows, repeated, keys))
     return removed
 
 

@@ -11,6 +11,12 @@ Layout under the work folder::
     <work>/<table>/00002-append/   rows appended to the version before it
     <work>/<table>/00003-dropped/  the table is gone; versions before it no longer count
 
+A large table whose rows are changed by key is cut into slots by a hash of the key, one
+partition folder each, so that a change of few keys writes few of them anew::
+
+    <work>/<table>/00004-slots/    a complete version, in ``slot=N`` folders
+    <work>/<table>/00005-changed/  new contents of the slots that ``_touched`` names
+
 Tables whose names start with '_' are a job's own working tables (worklists, status
 lists, reports); they are not listed among the catalog's tables.
 
@@ -23,14 +29,22 @@ stopped.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.sources import files
-from reelhouse.sources.schemas import SCHEMAS
+from reelhouse.sources.schemas import CREDIT_PARENTS, SCHEMAS
+
 
+KINDS = ("full", "append", "dropped", "slots", "changed")
 
-KINDS = ("full", "append", "dropped")
+#: The column whose values decide a row's slot, where it isn't ``id``.
+KEYS = CREDIT_PARENTS
+
+#: Slots are made this large, but there are no more than so many.
+SLOT_BYTES, MOST_SLOTS = 128 << 20, 4096
 
 
 def _base_name(name: str) -> str:
@@ -42,13 +56,15 @@ class Catalog:
     """Tables of one catalog, by name.
 
     ``source`` holds the stored tables as ``<name>.parquet``; ``work`` receives every
-    version the jobs write.  With ``work=None`` the catalog is read-only.
+    version the jobs write.  With ``work=None`` the catalog is read-only.  Tables changed by
+    key are kept in slots of about ``slot_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, source: str, work: str | None = None):
+    def __init__(self, spark: SparkSession, source: str, work: str | None = None, slot_bytes: int = SLOT_BYTES):
         self.spark = spark
         self.source = source.rstrip("/")
         self.work = work.rstrip("/") if work else None
+        self.slot_bytes = slot_bytes
         self.created: list[str] = []
         # Listings are remembered per table: the work folder is written only through
         # this object (which forgets a table's listing when it writes it) and the
@@ -84,15 +100,36 @@ class Catalog:
 
     def paths(self, name: str) -> list[str]:
         """Files that make up the current state of ``name``; empty if absent."""
-        versions = self._versions(name)
-        starts = [i for i, (_, kind, _) in enumerate(versions) if kind != "append"]
-        if starts:
-            return [path for _, kind, path in versions[starts[-1]:] if kind != "dropped"]
+        if self._slotted(name):
+            return [path for folders in self._slots(name).values() for path in folders]
+        versions = self._current(name)
+        if versions and versions[0][1] != "append":
+            return [path for _, kind, path in versions if kind != "dropped"]
         base = [self.source_path(name)] if self._has_source(name) else []
         return base + [path for _, _, path in versions]
 
+    def _current(self, name: str) -> list[tuple[int, str, str]]:
+        """The versions from the last one on that replaced or dropped the whole table."""
+        versions = self._versions(name)
+        starts = [i for i, (_, kind, _) in enumerate(versions) if kind not in ("append", "changed")]
+        return versions[starts[-1]:] if starts else versions
+
+    def _slotted(self, name: str) -> bool:
+        return any(kind == "slots" for _, kind, _ in self._current(name)[:1])
+
+    def _slots(self, name: str) -> dict[int, list[str]]:
+        """The folders that hold each slot's rows now."""
+        held: dict[int, list[str]] = {}
+        for _, kind, path in self._current(name):
+            if kind in ("slots", "changed"):
+                held |= {int(slot): [] for slot in files.list_names(self.spark, f"{path}/_touched")}
+            for folder in files.list_names(self.spark, path):
+                if folder.startswith("slot="):
+                    held[int(folder.removeprefix("slot="))].append(f"{path}/{folder}")
+        return held
+
     def has(self, name: str) -> bool:
-        return bool(self.paths(name))
+        return self._slotted(name) or bool(self.paths(name))
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands; an absent table reads as empty with its schema."""
@@ -140,11 +177,50 @@ class Catalog:
             current = self.read(name)
             df = df.select(*[df[c].cast(current.schema[c].dataType).alias(c) for c in current.columns])
         try:
-            df.write.mode("errorifexists").parquet(path)
+            if self._slotted(name):
+                self._write_slots(df, path, len(self._slots(name)), KEYS.get(name, "id"))
+            else:
+                df.write.mode("errorifexists").parquet(path)
         finally:
             self._listed.pop(name, None)
         self.created.append(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).option("recursiveFileLookup", "true").parquet(path)
+
+    def _write_slots(self, df: DataFrame, path: str, slots: int, key: str) -> None:
+        slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(slots))
+        df.withColumn("slot", slot).hint("rebalance", "slot").write.mode("append").partitionBy("slot").parquet(path)
+
+    def change(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``change`` to the rows of ``name`` whose keys are in ``touched`` (``id``).
+
+        ``change`` gets rows of other keys too and must keep them as they are.  A table of
+        less than two slots is written whole.  A larger one is cut into slots when it is
+        changed first; from then on only the slots that hold a touched key are read and
+        written.  Returns the table as read back.
+        """
+        key = KEYS.get(name, "id")
+        if self._slotted(name):
+            held = self._slots(name)
+            slot = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(len(held)))
+            hit = sorted(r["slot"] for r in touched.select(slot.alias("slot")).distinct().collect())
+            folders = [path for s in hit for path in held[s]]
+            if not folders:
+                return self.read(name)
+            rows, count, kind = self.spark.read.schema(self.read(name).schema).parquet(*folders), len(held), "changed"
+        else:
+            count = min(MOST_SLOTS, sum(files.size(self.spark, p) for p in self.paths(name)) // self.slot_bytes)
+            if count < 2:
+                return self.replace(name, change(self.read(name)))
+            rows, hit, kind = self.read(name), range(count), "slots"
+        path = self._next_path(name, kind)
+        try:
+            for s in hit:  # named before the rows are written: a slot may end up without any
+                files.touch(self.spark, f"{path}/_touched/{s}")
+            self._write_slots(change(rows), path, count, key)
+        finally:
+            self._listed.pop(name, None)
+        self.created.append(path)
+        return self.read(name)
 
     def take_over_source(self) -> None:
         """Copy each table of the source folder to the work folder, unless it has a version

@@ -29,6 +29,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is all that it tells."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath).close()
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder.  Callers only pass folders they created in the same run."""
     fs, hpath = _fs_path(spark, path)
