@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.nested import nested_items
 from reelhouse.operators.dashboard import non_adult
 
 # A genre entry in the stored text: a Python literal (``'name': 'Drama'``, in double quotes
@@ -26,7 +27,10 @@ def genre_names(text: Column) -> Column:
     """Distinct genre names of a genres text; an empty array for '[]' or NULL."""
     single = F.regexp_extract_all(text, F.lit(GENRE_NAME), 1)
     double = F.regexp_extract_all(text, F.lit(GENRE_NAME), 2)
-    names = F.filter(F.concat(single, double), lambda n: n != "")
+    # Texts with escapes need a full reader; the others are read without leaving the JVM.
+    escaped = F.contains(text, F.lit("\\"))
+    read = F.transform(nested_items(F.lit("genres"), F.when(escaped, text)), lambda item: item["name"])
+    names = F.filter(F.when(escaped, read).otherwise(F.concat(single, double)), lambda n: n != "")
     return F.coalesce(F.array_distinct(names), F.array().cast("array<string>"))
 
 

@@ -1,20 +1,15 @@
 """Exact order statistics without gathering a column into one task.
 
 Spark's exact ``percentile`` merges every distinct value of a group in one task,
-which does not survive a large, high-cardinality column.  Here each wanted rank is
-resolved in three distributed passes, none of which moves more than a small bracket
-of values:
-
-1. ``count`` per measure gives ``n``, and from it the wanted ranks;
-2. ``percentile_approx`` brackets each rank between two values whose ranks are
-   provably below and above it (its rank error is at most ``n / accuracy``, and the
-   bracket is widened by more than that);
-3. one join against the tiny bracket table counts the rows below each bracket and
-   groups the rows inside it by value, so a running count over the few distinct
-   values inside gives the value at the rank exactly.
-
-A bracket that misses its rank (it should not) is widened step by step, so the answer is
-always exact and no task gets more of a measure than it needs.  Only per-measure scalars reach the driver.
+which does not survive a large, high-cardinality column.  Here ranks are found by radix
+selection.  A number's bits, read as an integer, sort as the number does.  The first scan
+counts values by their leading bits, which tells where each wanted rank lies; the next one
+counts only the values there by their next bits, and the third by all that are left.  All
+measures and ranks share the scans, and most end after the second, when every rank lies
+among equal values.
+
+Counts are combined inside tasks.  A scan leaves at most four million of them per measure
+and rank, however many rows there are, and only the ones with a wanted rank reach the driver.
 """
 
 from __future__ import annotations
@@ -22,15 +17,28 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
+#: Bits that are left to tell apart after each scan.
+LEFT_BITS = (42, 21, 0)
 
+#: The least number with an exponent of its own; smaller ones are multiples of 2^-1074.
+LEAST_NORMAL = 2.0 ** -1022
 
-def _ranks_by_measure(values: DataFrame) -> dict[str, int]:
-    return {r["measure"]: int(r["n"]) for r in
-            values.groupBy("measure").agg(F.count("*").alias("n")).collect()}
+
+def ordered_bits(v: Column) -> Column:
+    """The bits of a double as an integer that sorts like it; NaN comes last."""
+    size = F.abs(v)
+    guess = F.greatest(F.least(F.floor(F.log2(size)), F.lit(1023)), F.lit(-1022)).cast("int")
+    # The logarithm may round over a power of two.
+    power = (F.when(size / F.pow(F.lit(2.0), guess) < 1, guess - 1)
+             .when(size / F.pow(F.lit(2.0), guess) >= 2, guess + 1).otherwise(guess))
+    fraction = ((size / F.pow(F.lit(2.0), power) - 1) * 2.0 ** 52).cast("long")
+    normal = F.shiftleft((power + 1023).cast("long"), 52) + fraction
+    bits = (F.when(F.isnan(v), F.lit((1 << 63) - 1)).when(size == math.inf, F.lit(2047 << 52))
+            .when(size < LEAST_NORMAL, (size * 2.0 ** 537 * 2.0 ** 537).cast("long")).otherwise(normal))
+    return F.when(v < 0, -bits).otherwise(bits)
 
 
 def values_at_ranks(values: DataFrame, ranks_for: Callable[[int], Sequence[int]]
@@ -41,60 +49,35 @@ def values_at_ranks(values: DataFrame, ranks_for: Callable[[int], Sequence[int]]
     ``ranks_for(n)`` lists the ranks wanted for a measure with ``n`` values.
     Returns the counts per measure and ``{measure: {rank: value}}``.
     """
-    counts = _ranks_by_measure(values)
-    wanted = {m: sorted({r for r in ranks_for(n) if 0 <= r < n}) for m, n in counts.items() if n}
-    wanted = {m: rs for m, rs in wanted.items() if rs}
-    if not wanted:
-        return counts, {}
-
-    found: dict[tuple[str, int], float] = {}
-    widen = 1
-    while wanted:
-        found.update(_resolve(values, _brackets(values, counts, wanted, widen)))
-        # With brackets as wide as the measure, what is still missing has no value (NaN).
-        wanted = {m: left for m, rs in wanted.items()
-                  if widen < counts[m] and (left := [r for r in rs if (m, r) not in found])}
-        widen *= 8
-    out: dict[str, dict[int, float]] = {}
-    for (m, r), v in found.items():
-        out.setdefault(m, {})[r] = v
-    return counts, out
-
-
-def _brackets(values: DataFrame, counts: dict[str, int], wanted: dict[str, list[int]], widen: int
-              ) -> list[tuple[str, int, float, float]]:
-    """(measure, rank, low, high) from approximate quantiles, ``widen`` times their rank error
-    apart on either side."""
-    names = sorted(wanted)
-    probes = []
-    for m in names:
-        n = counts[m]
-        slack = widen * (2 + 2 * n / ACCURACY)
-        probes.append([min(1.0, max(0.0, p / n)) for r in wanted[m] for p in (r - slack, r + 1 + slack)])
-    approx = values.agg(*[
-        F.percentile_approx(F.when(F.col("measure") == m, F.col("v")), ps, ACCURACY).alias(f"q{i}")
-        for i, (m, ps) in enumerate(zip(names, probes))]).first()
-    return [(m, r, float(approx[i][2 * j]), float(approx[i][2 * j + 1]))
-            for i, m in enumerate(names) for j, r in enumerate(wanted[m])]
-
-
-def _resolve(values: DataFrame, brackets: list[tuple[str, int, float, float]]) -> dict:
     spark = values.sparkSession
-    bracket_df = spark.createDataFrame(brackets, "measure STRING, r BIGINT, lo DOUBLE, hi DOUBLE")
-    # The bracket table has one row per wanted rank, so broadcasting it is bounded.
-    joined = values.join(F.broadcast(bracket_df), "measure")
-    below = joined.groupBy("measure", "r").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-              .groupBy("measure", "r", "v").agg(F.count("*").alias("c")))
-    running = Window.partitionBy("measure", "r").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    hits = (inside.withColumn("upto", F.sum("c").over(running))
-            .join(below, ["measure", "r"])
-            .where((F.col("below") + F.col("upto") - F.col("c") <= F.col("r"))
-                   & (F.col("r") < F.col("below") + F.col("upto")))
-            .select("measure", "r", "v"))
-    return {(row["measure"], int(row["r"])): float(row["v"]) for row in hits.collect()}
+    rows = values.select("measure", "v", ordered_bits(F.col("v")).alias("bits"), F.lit(0).cast("long").alias("place"))
+    counts, found, wanted = {}, {}, []
+    before = Window.partitionBy("measure", "place").orderBy("next")
+    for scan, left in enumerate(LEFT_BITS):
+        tally = rows.groupBy("measure", "place", F.shiftright("bits", left).alias("next")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("least"), F.max("v").alias("most"))
+        if scan == 0:
+            tally = tally.persist()
+            counts = {r["measure"]: int(r["n"]) for r in tally.groupBy("measure").agg(F.sum("n").alias("n")).collect()}
+            wanted = [(m, 0, r, r) for m, n in counts.items() for r in sorted(set(ranks_for(n))) if 0 <= r < n]
+        if not wanted:
+            break
+        # One row per wanted rank: the rank among the values at its place, and in the measure.
+        ranks = spark.createDataFrame(wanted, "measure STRING, place BIGINT, here BIGINT, rank BIGINT")
+        hits = (tally.withColumn("upto", F.sum("n").over(before)).join(F.broadcast(ranks), ["measure", "place"])
+                .where("here < upto AND here >= upto - n")
+                .select("measure", "rank", "next", (F.col("here") - F.col("upto") + F.col("n")).alias("here"), "least", "most").collect())
+        if scan == 0:
+            tally.unpersist()
+        for r in hits:
+            if left == 0 or r["least"] == r["most"]:
+                found.setdefault(r["measure"], {})[int(r["rank"])] = float(r["least"])
+        wanted = [(r["measure"], r["next"], r["here"], r["rank"]) for r in hits if r["rank"] not in found.get(r["measure"], {})]
+        if not wanted:
+            break
+        places = spark.createDataFrame(sorted({w[:2] for w in wanted}), "measure STRING, place BIGINT")
+        rows = rows.withColumn("place", F.shiftright("bits", left)).join(F.broadcast(places), ["measure", "place"])
+    return counts, found
 
 
 def interpolated_percentiles(values: DataFrame, probs: Sequence[float]

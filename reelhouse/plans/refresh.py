@@ -7,7 +7,8 @@ is resumed by running it again on the same work folder: ids already in the ledge
 not looked up again.
 
 Lookups are the landed ``api_responses``; each worklist id takes its key's latest
-response.  Given a function that calls the metadata service, a step first looks its
+response.  A whole refresh first brings the table of latest responses up to date, and its
+steps read that one.  Given a function that calls the metadata service, a step first looks its
 worklist up there and lands the responses.  Worklists are written out before use, which fixes a sampled worklist and
 cuts the lineage between steps.
 """
@@ -31,6 +32,7 @@ from reelhouse.session import new_work_dir
 from reelhouse.sources.catalog import Catalog
 from reelhouse.sources.exports import CATALOG_OF_EXPORT, choose_exports, export_ids
 from reelhouse.sources.fetch import Fetcher, land_lookups
+from reelhouse.sources.lookups import lookups, take_deliveries
 from reelhouse.sources.responses import latest_responses, ok_payloads
 from reelhouse.sources.schemas import CORE_TABLES, CREDIT_PARENTS, SCHEMAS, columns_of
 
@@ -148,7 +150,7 @@ def details_step(cat: Catalog, table: str, run_ts: dt.datetime, n: int = 0, seed
     work = _fix_worklist(cat, spec["step"], details_worklist(cat, table, n, seed) if ids is None else ids)
     if fetch:
         land_lookups(cat, spec["endpoint"], work, fetch)
-    latest = latest_responses(cat.read("api_responses"), spec["endpoint"], work)
+    latest = latest_responses(lookups(cat), spec["endpoint"], work)
     statuses = cat.replace(f"_statuses_{spec['step']}", _statuses(work, latest))
     ok = latest.where((F.col("status") == 200) & F.col("payload").isNotNull())
     flat = P.movie_details_rows(ok) if table == "movies" else P.tv_details_rows(ok)
@@ -212,7 +214,7 @@ def credit_rows(cat: Catalog, table: str, work: DataFrame, run_ts: dt.datetime,
                 crew_limit: int | None = P.CREW_LIMIT) -> tuple[DataFrame, DataFrame]:
     """(statuses per worklist id, new credit rows shaped like ``table``).  Crew lists are
     read up to ``crew_limit`` members, or whole when it is None."""
-    responses = cat.read("api_responses")
+    responses = lookups(cat)
     if table.startswith("movie_"):
         latest = latest_responses(responses, "movie_credits", work)
         statuses = _statuses(work, latest)
@@ -267,7 +269,7 @@ def land_credits(cat: Catalog, table: str, work: DataFrame, fetch: Fetcher) -> N
         land_lookups(cat, "movie_credits", work, fetch)
         return
     land_lookups(cat, "tv_details", work, fetch)
-    details = ok_payloads(latest_responses(cat.read("api_responses"), "tv_details", work))
+    details = ok_payloads(latest_responses(lookups(cat), "tv_details", work))
     seasons = P.latest_season(P.tv_details_rows(details))
     land_lookups(cat, "season_credits", seasons.select(F.col("tv_id").alias("id"), "season_number"), fetch)
 
@@ -347,6 +349,7 @@ def refresh(cat: Catalog, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
     writes its ledger rows only after its data, rerunning resumes it.
     """
     ensure_tables(cat)
+    take_deliveries(cat)
     steps = [s for s in STEP_ORDER
              if s not in done and not (skip_discovery and s.startswith("discover"))
              and not (skip_details and s.endswith("details_refresh"))

@@ -2,7 +2,8 @@
 
 A key is (endpoint, id, season_number).  Keys are fetched again over time and some
 rows land twice, so every reader first reduces a key to its latest row: greatest
-``fetched_at``, then status 200 before others, then the greater payload text.
+``fetched_at``, then status 200 before others, then the greater payload text, then the
+greater number of attempts.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def latest_responses(responses: DataFrame, endpoint: str | None = None,
     if ids is not None:
         responses = responses.join(ids.select("id"), "id", "left_semi")
     cols = [c for c in responses.columns if c not in KEY]
-    order = ["fetched_at", (F.col("status") == 200).alias("_ok"), "payload"]
+    order = ["fetched_at", (F.col("status") == 200).alias("_ok"), "payload", "attempts"]
     latest = responses.groupBy(*KEY).agg(
-        F.max(F.struct(*order, *[c for c in cols if c not in ("fetched_at", "payload")])).alias("r"))
+        F.max(F.struct(*order, *[c for c in cols if c not in ("fetched_at", "payload", "attempts")])).alias("r"))
     return latest.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 

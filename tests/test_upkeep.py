@@ -5,10 +5,12 @@ import gzip
 import json
 
 from reelhouse.operators.changes import row_changes
+from reelhouse.operators.listings import estimate_churn, sketch_listings
 from reelhouse.plans import refresh as R
 from reelhouse.plans import upkeep
 from reelhouse.session import new_work_dir
 from reelhouse.sources.catalog import Catalog
+from reelhouse.sources.lookups import lookups, take_deliveries
 from tests.tables import response, store_table
 
 NOW = dt.datetime(2027, 1, 1, 3)
@@ -77,12 +79,55 @@ def test_live_lookups_land_once(spark, scratch):
     assert cat.read("api_responses").count() == 4
 
 
-def test_legacy_titles_answer_every_blank_movie(spark, scratch):
-    store_table(spark, scratch, "movies", [{"id": i} for i in (5, 7, 8, 35)])
-    store_table(spark, scratch, "api_responses", [])
-    store_table(spark, scratch, "legacy_movies", [{"id": i, "title": f"Title {i}"} for i in (5, 7, 35)])
-    assert _rows(upkeep.live_details_refresh(spark, scratch)) == sorted([
-        (5, 200, 1, "Title 5"), (7, 200, 1, "Title 7"), (8, 404, 1, None), (35, 200, 1, "Title 35")], key=str)
+def test_latest_lookups_follow_deliveries_in_any_order(spark, scratch):
+    def at(day, key, title, status=200):
+        return {**response("movie_details", key, title and {"title": title}, status), "fetched_at": dt.datetime(2026, 12, day)}
+
+    deliveries = [[at(9, 1, "new"), at(9, 2, None, 500)], [at(3, 1, "old"), at(9, 2, "tie"), at(3, 3, "only")], [at(9, 1, "new")]]
+    for order in ([0, 1, 2], [2, 1, 0]):
+        work = new_work_dir(spark, "lasting")
+        cat = Catalog(spark, f"{scratch}/none", work)
+        for n in order:
+            store_table(spark, f"{work}-{n}", "api_responses", deliveries[n])
+            cat.append("api_responses", spark.read.parquet(f"{work}-{n}/api_responses.parquet"))
+            kept = upkeep.latest_lookups_upkeep(spark, cat.source, work)
+        titles = _rows(kept.selectExpr("id", "status", "get_json_object(payload, '$.title')"))
+        assert titles == [(1, 200, "new"), (2, 200, "tie"), (3, 200, "only")]
+        assert _rows(upkeep.latest_lookups_upkeep(spark, cat.source, work)) == _rows(kept)
+
+
+def test_a_refresh_step_reads_kept_lookups_only(spark, scratch):
+    store_table(spark, scratch, "movies", [{"id": 1}, {"id": 2}])
+    store_table(spark, scratch, "api_responses", [response("movie_details", 1, {"id": 1, "title": "One"})])
+    cat = Catalog(spark, scratch, new_work_dir(spark, "lasting"))
+    take_deliveries(cat)
+    assert not [f for f in lookups(cat).inputFiles() if "api_responses" in f]
+    cat.append("api_responses", cat.read("api_responses").selectExpr(
+        "endpoint", "2L id", "season_number", "status", "attempts", "'{\"id\": 2, \"title\": \"Two\"}' payload", "fetched_at"))
+    R.details_step(cat, "movies", NOW)
+    assert _rows(cat.read("movies").select("id", "title")) == [(1, "One"), (2, "Two")]
+
+
+def test_churn_is_exact_for_short_listings(spark, scratch):
+    def listing(name, ids):
+        return [{"file_name": name, "line_no": n, "line": f'{{"id": {i}}}'} for n, i in enumerate(ids, 1)]
+
+    store_table(spark, scratch, "export_lines", [
+        *listing("movie_ids_12_29_2026.json.gz", [1, 2, 3, 3]), *listing("movie_ids_12_31_2026.json.gz", [3, 4]),
+        *listing("movie_ids_01_01_2027.json.gz", ['"x"']), *listing("tv_series_ids_01_01_2027.json.gz", [1]), *listing("other.json.gz", [9])])
+    first, second, third = (f"movie_ids_{d}.json.gz" for d in ("12_29_2026", "12_31_2026", "01_01_2027"))
+    work = new_work_dir(spark, "lasting")
+    want = sorted([("movie_ids", first, second, 1, 2), ("movie_ids", first, third, 0, 3), ("movie_ids", second, third, 0, 2)], key=str)
+    assert _rows(upkeep.listing_churn_estimate(spark, scratch, work)) == want
+    assert _rows(upkeep.listing_churn_estimate(spark, scratch, work)) == want
+
+
+def test_churn_of_long_listings_is_within_one_percent(spark):
+    ids = spark.range(0, 900_000).selectExpr("concat('{\"id\": ', id, '}') line", "id")
+    lines = ids.where("id < 700000").selectExpr("'movie_ids_12_29_2026.json.gz' file_name", "line").union(
+        ids.where("id >= 100000").selectExpr("'movie_ids_12_30_2026.json.gz'", "line"))
+    got = estimate_churn(sketch_listings(lines)).first()
+    assert abs(got["joined"] - 200_000) <= 9000 and abs(got["left_ids"] - 100_000) <= 9000
 
 
 def test_catch_up_resumes_after_a_failed_step(spark, scratch, monkeypatch):

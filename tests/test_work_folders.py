@@ -4,11 +4,9 @@ import datetime as dt
 import gzip
 import json
 
-import numpy as np
 import pytest
 
 from reelhouse.operators import payloads as P
-from reelhouse.operators import quantiles
 from reelhouse.plans import jobs, snapshots
 from reelhouse.plans import refresh as R
 from reelhouse.session import new_work_dir
@@ -121,6 +119,8 @@ def test_export_files_are_landed_once(spark, scratch, tmp_path):
     assert land_export_files(cat, str(tmp_path)).count() == 2
     assert land_export_files(cat, str(tmp_path)).count() == 0
     assert cat.read("export_lines").select("file_name").distinct().first()[0] == "movie_ids_12_31_2026.json.gz"
+    numbered = cat.read("export_lines").where("file_name like 'movie%'").orderBy("line_no")
+    assert [(r["line_no"], r["line"]) for r in numbered.collect()] == [(1, '{"id": 1}'), (2, '{"id": 2}')]
 
 
 def test_refresh_steps_call_the_service(spark, scratch):
@@ -143,17 +143,3 @@ def test_refresh_steps_call_the_service(spark, scratch):
     R.credits_step(cat, "tv_show_cast", ts, fetch=service)
     assert cat.read("tv_shows").first()["name"] == "Show"
     assert [r["person_id"] for r in cat.read("tv_show_cast").collect()] == [20]
-
-
-def test_quantile_brackets_that_miss_are_widened(spark, monkeypatch):
-    found = np.random.default_rng(3).normal(size=500)
-    values = spark.createDataFrame([("a", float(v)) for v in found], "measure STRING, v DOUBLE")
-    brackets = quantiles._brackets
-
-    def missing_first(values, counts, wanted, widen):
-        made = brackets(values, counts, wanted, widen)
-        return [(m, r, 9.0, 9.5) for m, r, _, _ in made] if widen == 1 else made
-
-    monkeypatch.setattr(quantiles, "_brackets", missing_first)
-    got = quantiles.interpolated_percentiles(values, [0.0, 0.01, 0.5, 1.0])["a"]
-    assert list(got.values()) == pytest.approx(list(np.quantile(found, [0.0, 0.01, 0.5, 1.0])))
