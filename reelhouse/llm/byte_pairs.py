@@ -16,6 +16,7 @@ path.  Decoding emits the labels of the arcs.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -242,6 +243,7 @@ def byte_pair_codec(spark: SparkSession, path: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kept = shared.value
         if "encoder" not in kept:
+            gc.collect()  # an encoder of earlier tasks refers to itself and would stay
             kept["encoder"] = Encoder(*kept.pop("tokenizer"))
         for texts in batches:
             tokens = [kept["encoder"].encode(text.as_py() or "") for text in texts]
