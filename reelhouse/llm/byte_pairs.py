@@ -41,7 +41,7 @@ MARKS = "!#$%&()*+,-./:;=?@[]{}"
 #: Texts whose tokens a worker remembers in each of two generations, and their greatest length.
 REMEMBERED, LONGEST = 200_000, 64
 #: Sets of arcs that the table of transitions holds before it starts anew.
-MOST_SETS = 200_000
+MOST_SETS = 160_000
 
 #: Marks a token that no merge made, and the time after the last merge.
 NONE, EVER = -1, 1 << 40
@@ -246,9 +246,11 @@ def byte_pair_codec(spark: SparkSession, path: str):
             gc.collect()  # an encoder of earlier tasks refers to itself and would stay
             kept["encoder"] = Encoder(*kept.pop("tokenizer"))
         for texts in batches:
-            tokens = [kept["encoder"].encode(text.as_py() or "") for text in texts]
-            ends = np.cumsum([0, *(len(t) // 4 for t in tokens)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(tokens), np.int32))
+            tokens, ends = bytearray(), array("i", [0])
+            for text in texts:
+                tokens += kept["encoder"].encode(text.as_py() or "")
+                ends.append(len(tokens) // 4)
+            yield pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(tokens, np.int32))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         label = shared_labels.value.__getitem__
