@@ -45,3 +45,23 @@ def collection_rollup(movies: DataFrame, collections: DataFrame) -> DataFrame:
         F.min("release_date").alias("first_release"), F.max("release_date").alias("last_release"),
         F.coalesce(F.sum("budget"), F.lit(0)).alias("total_budget"),
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"))
+
+
+def company_slate(movies: DataFrame, companies: DataFrame) -> DataFrame:
+    """Movies, budget and revenue per production company and release year.
+
+    ``companies`` (``movie_id, production_companies``, one row per movie) overrides the text
+    of the movies it lists, also with NULL.  A company listed twice for a movie counts once.
+    Companies are told apart by id; texts that can't be read name none.
+    """
+    newer = companies.select(F.col("movie_id").alias("id"), F.struct("production_companies").alias("newer"))
+    text = F.when(F.col("newer").isNotNull(), F.col("newer.production_companies")).otherwise(F.col("production_companies"))
+    listed = F.transform(nested_items(F.lit("production_companies"), F.col("text")),
+                         lambda item: F.struct(item["item_id"].try_cast("bigint").alias("company_id"), item["name"].alias("name")))
+    once = F.filter("listed", lambda item, at: F.array_position(F.col("listed.company_id"), item["company_id"]) == at + 1)
+    rows = (movies.select("id", "production_companies", F.year("release_date").alias("release_year"), "budget", "revenue")
+            .join(newer, "id", "left").withColumn("text", text).where("text IS NOT NULL AND text <> '[]'")
+            .withColumn("listed", listed).select("release_year", "budget", "revenue", F.explode(once).alias("company")))
+    return rows.groupBy("company.company_id", "release_year").agg(
+        F.max("company.name").alias("name"), F.count("*").alias("movies"),
+        F.coalesce(F.sum("budget"), F.lit(0)).alias("total_budget"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"))

@@ -30,6 +30,12 @@ def collection_rollup(spark: SparkSession, root: str) -> DataFrame:
     return L.collection_rollup(cat.read("movies"), cat.read("movie_collections"))
 
 
+def company_slate(spark: SparkSession, root: str) -> DataFrame:
+    """Movies, total budget and total revenue of each production company by release year."""
+    cat = Catalog(spark, root)
+    return L.company_slate(cat.read("movies"), cat.read("movie_companies"))
+
+
 def _busiest_performer(links: DataFrame) -> int | None:
     """The person in the casts of most movies; the smallest id among equals."""
     movies = links.where("kind = 'movie'").groupBy("person_id").agg(F.count("title_id").alias("movies"))
