@@ -227,11 +227,12 @@ class Encoder:
 
 
 def byte_pair_codec(spark: SparkSession, path: str):
-    """Column functions ``encode(text)`` to an array of token ids, and ``decode(ids)`` to text.
+    """Column functions ``encode(text)`` to an array of token ids, ``decode(ids)`` to text, and
+    ``round_trip(text)`` to a struct of both, ``ids`` and ``decoded``.
 
-    Both treat null as empty.  Only the session's driver reads the file at ``path``.  A worker
+    All treat null as empty.  Only the session's driver reads the file at ``path``.  A worker
     builds the automaton from what it is sent once, and keeps the words it has seen for its
-    next tasks.
+    next tasks.  A round trip needs half the workers, and so half the memory, of its two parts.
     """
     labels, merges, special = read_tokenizer(path)
     shared = spark.sparkContext.broadcast({"tokenizer": (labels, merges, special)})
@@ -240,25 +241,34 @@ def byte_pair_codec(spark: SparkSession, path: str):
         spoken[token] = text.encode()
     shared_labels = spark.sparkContext.broadcast(spoken)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def ids_of(texts: pa.Array) -> pa.Array:
         kept = shared.value
         if "encoder" not in kept:
             gc.collect()  # an encoder of earlier tasks refers to itself and would stay
             kept["encoder"] = Encoder(*kept.pop("tokenizer"))
-        for texts in batches:
-            tokens, ends = bytearray(), array("i", [0])
-            for text in texts:
-                tokens += kept["encoder"].encode(text.as_py() or "")
-                ends.append(len(tokens) // 4)
-            yield pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(tokens, np.int32))
+        tokens, ends = bytearray(), array("i", [0])
+        for text in texts:
+            tokens += kept["encoder"].encode(text.as_py() or "")
+            ends.append(len(tokens) // 4)
+        return pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(tokens, np.int32))
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def text_of(lists: pa.Array) -> pa.Array:
         label = shared_labels.value.__getitem__
-        for lists in batches:
-            yield pa.array([b"".join(map(label, tokens.values.to_numpy().tolist() if tokens.is_valid else []))
-                            .decode("utf-8", "replace") for tokens in lists], pa.string())
+        return pa.array((b"".join(map(label, tokens.values.to_numpy().tolist() if tokens.is_valid else []))
+                         .decode("utf-8", "replace") for tokens in lists), pa.string())
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(ids_of, batches)
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(text_of, batches)
+
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(ids_of, batches):
+            yield pa.StructArray.from_arrays([ids, text_of(ids)], ["ids", "decoded"])
 
-    return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
+    return (F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string"),
+            F.arrow_udf(round_trip, "struct<ids: array<int>, decoded: string>"))
 
 
 def byte_bpe() -> str:
@@ -271,14 +281,14 @@ def digest_tokens(docs: DataFrame, path: str) -> DataFrame:
     The digests are of the ids joined by commas and of the decoded text.  Null and empty
     texts have no tokens; rows that repeat have the same result.
     """
-    encode, decode = byte_pair_codec(docs.sparkSession, path)
+    *_, round_trip = byte_pair_codec(docs.sparkSession, path)
 
     def sha256(text: Column) -> Column:
         return F.sha2(text, 256)
 
-    return docs.select("doc_id", encode("text").alias("ids")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(F.array_join("ids", ",")).alias("ids_sha256"),
-        sha256(decode("ids")).alias("decoded_sha256"))
+    return docs.select("doc_id", round_trip("text").alias("told")).select(
+        "doc_id", F.size("told.ids").cast("long").alias("n_tokens"), sha256(F.array_join("told.ids", ",")).alias("ids_sha256"),
+        sha256(F.col("told.decoded")).alias("decoded_sha256"))
 
 
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,6 @@ def test_codec_equals_the_library(spark):
         told = tokenizer.decode(ids, skip_special_tokens=False)
         assert got[i] == (len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), told))), text
     assert byte_pairs.digest_tokens(df.limit(0), byte_pairs.byte_bpe()).count() == 0
+    encode, decode, _ = byte_pairs.byte_pair_codec(spark, byte_pairs.byte_bpe())
+    parts = df.select("text", encode("text").alias("tokens")).select("text", "tokens", decode("tokens").alias("again")).collect()
+    assert all(r["again"] == (r["text"] or "") for r in parts)
