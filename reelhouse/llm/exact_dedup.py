@@ -1,15 +1,17 @@
 """Exact deduplication with an extendible-hash index kept on shared files.
 
-Texts are grouped by a 64-bit key and then by their bytes, so two texts that share a key
-stay apart: they form a chain under it.  The entries, one per distinct text, go to index
-files in buckets.  A bucket is named by the leading bits of its keys; the directory starts
-with one bucket and doubles as long as a bucket holds more entries than its capacity.
-Each writing task owns a range of buckets.  Repeated texts are combined inside each task
-before anything moves, so a text that a third of the rows share is one entry like others.
+Each text has a 64-bit key.  A bucket is named by the leading bits of its keys; the directory
+starts with one bucket and doubles as long as a bucket holds more keys than its capacity.
+The tasks that own a key compare the bytes of the texts under it and choose the row to keep.
+Different texts under one key form a chain, and each of them gets an entry of its own.
+Repeated texts are combined inside each task before anything moves, so a text that a third
+of the rows share reaches its owner once per task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,34 +48,52 @@ def bucket_of(key: Column, depth: list[int]) -> Column:
                         hash_slice(key) + 1)
 
 
-def build_index(docs: DataFrame, capacity: int = 1_000_000) -> tuple[DataFrame, list[int]]:
+def text_key(body: Column) -> Column:
+    return F.xxhash64(body)
+
+
+def _entries(texts: DataFrame) -> DataFrame:
+    """One row per distinct text of ``id, body, key, bucket``, found under its key."""
+    owned = stored(
+        texts.groupBy("bucket", "key")
+        .agg(F.collect_set("body").alias("chain"), F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .select("bucket", "key", F.size("chain").alias("texts"), F.sha2(F.col("chain")[0], 256).alias("text_sha256"),
+                "keep_id", "group_size"), "text-keys")
+    alone, chained = owned.where("texts = 1").drop("texts"), owned.where("texts > 1").select("bucket", "key")
+    if chained.isEmpty():
+        return alone
+    apart = (texts.join(chained, ["bucket", "key"], "left_semi").groupBy("bucket", "key", "body")
+             .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+             .select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"))
+    return alone.union(apart)
+
+
+def build_index(docs: DataFrame, capacity: int = 1_000_000, key: Callable[[Column], Column] = text_key) -> tuple[DataFrame, list[int]]:
     """Index the distinct texts of ``docs``; returns the index and its directory.
 
     The index has ``bucket, key, text_sha256, keep_id, group_size``: the largest doc_id
-    that has the text and the number of rows that have it.
+    that has the text and the number of rows that have it.  The directory follows an
+    estimate of the distinct keys, so a bucket may exceed ``capacity`` by a few percent.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("body"))
-    entries = stored(
-        texts.groupBy(F.xxhash64("body").alias("key"), "body")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"), "text-entries")
-    counts = entries.groupBy(hash_slice(F.col("key")).alias("prefix")).count()
-    depth = directory({r["prefix"]: r["count"] for r in counts.collect()}, capacity)
-    index = (entries.withColumn("bucket", bucket_of(F.col("key"), depth))
+    body = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.col("doc_id").alias("id"), body.alias("body"), key(body).alias("key"))
+    counts = texts.groupBy(hash_slice(F.col("key")).alias("prefix")).agg(F.approx_count_distinct("key").alias("keys"))
+    depth = directory({r["prefix"]: r["keys"] for r in counts.collect()}, capacity)
+    index = (_entries(texts.withColumn("bucket", bucket_of(F.col("key"), depth)))
              .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
     return stored(index, "text-index"), depth
 
 
-def find_copies(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
+def find_copies(docs: DataFrame, capacity: int = 1_000_000, key: Callable[[Column], Column] = text_key) -> DataFrame:
     """Per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when identical; a null text counts as empty.  Of equal texts the row
     with the largest doc_id is kept.  Rows that repeat both id and text have the same
     result; a group whose ids are all null has a null ``keep_id`` and is kept.
     """
-    index, depth = build_index(docs, capacity)
+    index, depth = build_index(docs, capacity, key)
     body = F.coalesce("text", F.lit(""))
-    rows = (docs.select(F.col("doc_id").alias("doc_id"), F.xxhash64(body).alias("key"), F.sha2(body, 256).alias("text_sha256"))
+    rows = (docs.select(F.col("doc_id").alias("doc_id"), key(body).alias("key"), F.sha2(body, 256).alias("text_sha256"))
             .withColumn("bucket", bucket_of(F.col("key"), depth)))
     return rows.join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

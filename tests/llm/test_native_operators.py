@@ -29,6 +29,17 @@ def test_copies_keep_the_largest_id(spark):
     assert exact_dedup.find_copies(docs(spark, [])).count() == 0
 
 
+def test_texts_that_share_a_key_stay_apart(spark):
+    rows = [(i, f"text {i % 7}" if i % 5 else None, "x") for i in range(60)]
+    want = {}
+    for i, text, _ in rows:
+        want.setdefault(text or "", []).append(i)
+    for key in (lambda body: F.lit(7).cast("long"), lambda body: F.xxhash64(F.right(body, F.lit(1))).bitwiseAND(F.lit(3 << 60))):
+        got = exact_dedup.find_copies(docs(spark, rows), capacity=2, key=key).collect()
+        assert sorted((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got) == sorted(
+            (i, max(ids), len(ids), i == max(ids)) for ids in want.values() for i in ids)
+
+
 def test_directory_splits_only_overfull_buckets():
     depth = exact_dedup.directory({0: 5, 1: 5, 4095: 3}, capacity=6)
     assert depth[0] == depth[1] == 12 and depth[4095] == depth[2048] == 1
