@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.nested import ID_MEMBER, nested_items
@@ -65,3 +67,55 @@ def company_slate(movies: DataFrame, companies: DataFrame) -> DataFrame:
     return rows.groupBy("company.company_id", "release_year").agg(
         F.max("company.name").alias("name"), F.count("*").alias("movies"),
         F.coalesce(F.sum("budget"), F.lit(0)).alias("total_budget"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"))
+
+
+def cast_changes(lookups: DataFrame, earlier: dt.date, later: dt.date) -> DataFrame:
+    """People in exactly one of the casts that two loads found for a title.
+
+    ``lookups`` has full cast lookups per load.  The latest one of a title in a load counts,
+    and only titles whose latest lookup gave a cast in both loads are compared: a failed
+    lookup says nothing about who left.  People are told apart by id.
+    """
+    latest = (lookups.where(F.col("load_date").isin(earlier, later)).groupBy("entity", "title_id", "load_date")
+              .agg(F.max(F.struct("fetched_at", (F.col("status") == 200).alias("ok"), "payload")).alias("r")))
+    cast = F.from_json("r.payload", "cast ARRAY<STRUCT<id: BIGINT, name: STRING>>")["cast"]
+    found = latest.where("r.ok").select("entity", "title_id", "load_date", cast.alias("cast"))
+    pairs = found.groupBy("entity", "title_id").agg(
+        *[F.max(F.when(F.col("load_date") == day, F.col("cast"))).alias(name) for name, day in (("before", earlier), ("after", later))])
+
+    def side(cast: str, new: bool) -> Column:
+        return F.transform(cast, lambda m: F.struct(m["id"].alias("person_id"), m["name"].alias("name"), F.lit(new).alias("new")))
+
+    people = (pairs.where("before IS NOT NULL AND after IS NOT NULL")
+              .select("entity", "title_id", F.explode(F.concat(side("before", False), side("after", True))).alias("m")).select("entity", "title_id", "m.*"))
+    return (people.where("person_id IS NOT NULL").groupBy("entity", "title_id", "person_id")
+            .agg(F.bool_and("new").alias("joined"), F.bool_or("new").alias("there"), F.max("name").alias("name"))
+            .where("joined = there")
+            .select("entity", "title_id", "person_id", F.when(F.col("joined"), "joined").otherwise("left").alias("change"), "name"))
+
+
+def _listed(credits: DataFrame, members: list[str], order: list[str]) -> DataFrame:
+    """``id, members``: a movie's credits in ``order``, nulls last."""
+    place = F.struct(*[part for i, c in enumerate(order) for part in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
+    rows = credits.groupBy(F.col("movie_id").alias("id")).agg(F.array_sort(F.collect_list(
+        F.struct(place.alias("place"), F.struct(*members).alias("member")))).alias("rows"))
+    return rows.select("id", F.col("rows.member").alias("members"))
+
+
+def movie_documents(movies: DataFrame, cast: DataFrame, crew: DataFrame) -> DataFrame:
+    """One nested row per titled movie: collection, genres, and all of its deduplicated credits.
+
+    A text that can't be read names nothing.  A document holds the movie's whole cast, so
+    the vastest cast must fit in one row.
+    """
+    performers = _listed(cast, ["person_id", "name", "character", "cast_order", "credit_id"], ["cast_order", "person_id", "credit_id"])
+    workers = _listed(crew, ["person_id", "name", "department", "job", "credit_id"], ["department", "job", "person_id", "credit_id"])
+    titled = movies.where("title <> ''").select(
+        "id", "title", "release_date", "popularity",
+        F.get(nested_items(F.lit("belongs_to_collection"), F.col("belongs_to_collection")), 0)["name"].alias("collection"),
+        F.coalesce(nested_items(F.lit("genres"), F.col("genres"))["name"], F.array().cast("array<string>")).alias("genres"))
+    for credits, name in ((performers, "performers"), (workers, "crew")):
+        kind = credits.schema["members"].dataType
+        titled = (titled.join(credits, "id", "left")
+                  .withColumn(name, F.coalesce("members", F.array().cast(kind))).drop("members"))
+    return titled

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import links as L
+from reelhouse.operators import merge as M
 from reelhouse.plans import RUN_TS
 from reelhouse.plans import refresh as R
+from reelhouse.session import new_work_dir
 from reelhouse.sources.catalog import Catalog
 
 
@@ -36,6 +40,28 @@ def company_slate(spark: SparkSession, root: str) -> DataFrame:
     return L.company_slate(cat.read("movies"), cat.read("movie_companies"))
 
 
+def credit_turnover(spark: SparkSession, root: str, earlier: dt.date = dt.date(2026, 10, 1),
+                    later: dt.date = dt.date(2026, 12, 1)) -> DataFrame:
+    """People who joined or left the cast of each movie and show between two loads."""
+    return L.cast_changes(spark.read.parquet(f"{root}/cast_lookups.parquet"), earlier, later)
+
+
+def movie_documents(spark: SparkSession, root: str, work: str | None = None, target: str | None = None) -> DataFrame:
+    """Nested documents of all titled movies, for a search index or a website.
+
+    They are also written as JSON lines to the new folder ``target``.  Texts that can't be
+    read go to the ``_unreadable_texts`` table of ``work``.
+    """
+    cat = R.open_catalog(spark, root, "documents", work)
+    movies = cat.read("movies")
+    credits = [M.dedup_latest(cat.read(t), ["movie_id", "person_id", "credit_id"]) for t in ("movie_cast", "movie_crew")]
+    documents = cat.replace("_movie_documents", L.movie_documents(movies, *credits))
+    documents.write.option("ignoreNullFields", "false").json(target or f"{new_work_dir(spark, 'movie-documents')}/lines")
+    titled = L.nested_objects(movies.where("title <> ''")).where("items IS NULL AND field IN ('genres', 'belongs_to_collection')")
+    cat.replace("_unreadable_texts", titled.select("movie_id", "field", F.col("unreadable").alias("text")))
+    return documents
+
+
 def _busiest_performer(links: DataFrame) -> int | None:
     """The person in the casts of most movies; the smallest id among equals."""
     movies = links.where("kind = 'movie'").groupBy("person_id").agg(F.count("title_id").alias("movies"))

@@ -1,13 +1,14 @@
 """Nested texts, collections and separation between performers, checked on built rows."""
 
 import datetime as dt
+import json
 from collections import defaultdict
 
 import pytest
 
 from reelhouse.functions.nested import _items
 from reelhouse.operators import links as L
-from reelhouse.plans.links import separation_degrees
+from reelhouse.plans.links import movie_documents, separation_degrees
 from tests.tables import store_table
 
 
@@ -73,3 +74,44 @@ def test_separation_degrees_match_search(spark, scratch):
     for start, first in ((None, 2), (5, 5), (77, 77)):
         got = separation_degrees(spark, scratch, start)
         assert sorted(tuple(r) for r in got.collect()) == sorted(_degrees(casts, first).items())
+
+
+def test_cast_changes_compare_latest_usable_lookups(spark):
+    old, new = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
+
+    def row(title, day, hour, cast, status=200, entity="movie"):
+        payload = None if status != 200 else json.dumps({"id": title} if cast is None else {"id": title, "cast": [
+            {"id": person, "name": name, "order": n} for n, (person, name) in enumerate(cast)]})
+        return title, entity, day, status, payload, dt.datetime(day.year, day.month, day.day, hour)
+
+    lookups = spark.createDataFrame([
+        row(1, old, 1, [(9, "superseded")]), row(1, old, 2, [(5, "A"), (5, "A"), (6, "B"), (None, "nobody")]),
+        row(1, new, 1, [(7, "C"), (5, "renamed")]), row(1, new, 1, [(7, "C"), (5, "renamed")]), row(1, new, 1, None, 500),
+        row(1, old, 1, [], entity="tv"), row(1, new, 1, [(5, "A")], entity="tv"),
+        row(2, old, 1, [(5, "A")]), row(2, new, 1, [(5, "A")]), row(2, new, 2, None, 404),
+        row(3, old, 1, [(5, "A")]), row(4, old, 1, [(5, "A")]), row(4, new, 1, None)],
+        "title_id BIGINT, entity STRING, load_date DATE, status INT, payload STRING, fetched_at TIMESTAMP_NTZ")
+    want = [("movie", 1, 6, "left", "B"), ("movie", 1, 7, "joined", "C"), ("tv", 1, 5, "joined", "A")]
+    assert sorted(tuple(r) for r in L.cast_changes(lookups, old, new).collect()) == want
+    swapped = {(*r[:3], {"left": "joined", "joined": "left"}[r[3]], r[4]) for r in want}
+    assert {tuple(r) for r in L.cast_changes(lookups, new, old).collect()} == swapped
+
+
+def test_movie_documents_hold_all_credits_in_order(spark, scratch):
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    store_table(spark, scratch, "movies", [
+        {"id": 1, "title": "One", "genres": "[{'id': 2, 'name': 'B'}, {'id': 1, 'name': 'A'}]", "belongs_to_collection": '{"id":1,"name":"Saga"}'},
+        {"id": 2, "title": "Two", "genres": "[{'id': 2,"}, {"id": 3, "title": ""}, {"id": 4}])
+    cast = {"movie_id": 1, "person_id": 5, "credit_id": "a", "cast_order": None, "inserted_at": early}
+    store_table(spark, scratch, "movie_cast", [
+        cast, {**cast, "name": "newer", "inserted_at": late}, {**cast, "person_id": 4, "cast_order": 1}, {**cast, "person_id": 3, "cast_order": 1},
+        {**cast, "movie_id": 8}])
+    store_table(spark, scratch, "movie_crew", [{"movie_id": 1, "person_id": p, "credit_id": "c", "department": d, "inserted_at": early}
+                                               for p, d in ((1, None), (2, "a"), (3, "B"))])
+    target = f"{scratch}/documents"
+    one, two = sorted(movie_documents(spark, scratch, f"{scratch}/work", target).collect(), key=lambda r: r["id"])
+    assert (one["collection"], one["genres"], two["collection"], two["genres"]) == ("Saga", ["B", "A"], None, [])
+    assert [(p["person_id"], p["name"]) for p in one["performers"]] == [(3, None), (4, None), (5, "newer")]
+    assert [p["person_id"] for p in one["crew"]] == [3, 2, 1] and two["performers"] == two["crew"] == []
+    lines = [json.loads(r["value"]) for r in spark.read.text(target).collect()]
+    assert {r["id"]: len(r["performers"]) for r in lines} == {1: 3, 2: 0}
