@@ -10,7 +10,7 @@ from reelhouse.plans import refresh as R
 from reelhouse.plans import upkeep
 from reelhouse.session import new_work_dir
 from reelhouse.sources.catalog import Catalog
-from reelhouse.sources.lookups import lookups, take_deliveries
+from reelhouse.sources.lookups import KEPT, lookups, take_deliveries
 from tests.tables import response, store_table
 
 NOW = dt.datetime(2027, 1, 1, 3)
@@ -96,6 +96,19 @@ def test_latest_lookups_follow_deliveries_in_any_order(spark, scratch):
         assert _rows(upkeep.latest_lookups_upkeep(spark, cat.source, work)) == _rows(kept)
 
 
+def test_a_small_delivery_leaves_kept_lookups_where_they_are(spark, scratch):
+    cat = Catalog(spark, f"{scratch}/none", new_work_dir(spark, "lasting"))
+    files = []
+    for n, ids in enumerate([range(0, 2000), range(2000, 4000), [1, 5000]]):
+        store_table(spark, f"{scratch}-{n}", "api_responses", [
+            {**response("movie_details", i, {"title": f"{i * 7919}"}), "fetched_at": dt.datetime(2026, 12, 1 + n)} for i in ids])
+        cat.append("api_responses", spark.read.parquet(f"{scratch}-{n}/api_responses.parquet"))
+        kept = take_deliveries(cat)
+        files.append(cat.paths(KEPT))
+    assert set(files[1]) < set(files[2])
+    assert kept.count() == 4001 and kept.where("id = 1").first()["fetched_at"].day == 3
+
+
 def test_a_refresh_step_reads_kept_lookups_only(spark, scratch):
     store_table(spark, scratch, "movies", [{"id": 1}, {"id": 2}])
     store_table(spark, scratch, "api_responses", [response("movie_details", 1, {"id": 1, "title": "One"})])
