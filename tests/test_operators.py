@@ -239,3 +239,16 @@ def test_latest_responses_restricted_to_ids(spark, seed):
         def chosen(rs):
             return sorted(((r[0], r[1], r[2], r[6], r[3] == 200, r[5]) for r in rs), key=row_key)
         assert chosen(got) == chosen(_latest_brute_force(rows, endpoint, {1, 3}))
+
+
+def test_worklists_do_not_send_the_ledger_through_the_driver(spark):
+    ledger = spark.createDataFrame([("a", 1), ("b", 2)], "step STRING, id LONG")
+    left = M.worklist_minus_ledger(spark.range(4), ledger, "a")
+    assert sorted(r["id"] for r in left.collect()) == [0, 2, 3]
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_held_reduces_the_table_to_the_batch_first(spark):
+    batch = spark.createDataFrame([(1, "x"), (9, "y")], "id LONG, title STRING")
+    held = M.rows_held(batch, spark.range(4))
+    assert [tuple(r) for r in held.collect()] == [(1, "x")]
