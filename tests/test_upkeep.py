@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import json
+import threading
 
 from reelhouse.operators.changes import row_changes
 from reelhouse.operators.listings import estimate_churn, sketch_listings
@@ -10,6 +11,7 @@ from reelhouse.plans import refresh as R
 from reelhouse.plans import upkeep
 from reelhouse.session import new_work_dir
 from reelhouse.sources.catalog import Catalog
+from reelhouse.sources.exports import export_ids, latest_exports
 from reelhouse.sources.lookups import KEPT, lookups, take_deliveries
 from tests.tables import response, store_table
 
@@ -168,3 +170,38 @@ def test_catch_up_resumes_after_a_failed_step(spark, scratch, monkeypatch):
         (1, "discover_movie_ids", 0), (1, "discover_tv_ids", 0), (1, "movie_details_refresh", 0)]
     assert _rows(upkeep.refresh_catch_up(spark, scratch, work, days)) == rows and len(calls) == 7
     assert [n for n in Catalog(spark, scratch, work).table_names() if n.startswith("movies")] == ["movies", "movies_20270101_030000"]
+
+
+def test_tables_are_copied_at_the_same_time(spark, scratch, monkeypatch):
+    for name in ("movies", "tv_shows"):
+        store_table(spark, scratch, name, [{"id": 1}])
+    cat = Catalog(spark, scratch, new_work_dir(spark, "lasting"))
+    replace, both = cat.replace, threading.Barrier(2, timeout=60)
+
+    def meeting(name, df):
+        both.wait()
+        return replace(name, df)
+
+    monkeypatch.setattr(cat, "replace", meeting)
+    cat.take_over_source()
+    assert [len(made) for made in (upkeep.take_snapshot(cat, NOW), cat.table_names())] == [2, 4]
+
+
+def test_listing_lines_are_parsed_once(spark):
+    lines = spark.range(1).selectExpr("concat('movie_ids_01_0', id + 1, '_2027.json.gz') file_name", "concat('{\"id\": ', id, '}') line")
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert plan(export_ids(lines)).count("parseJson") == 1
+    filters = [step for step in plan(latest_exports(lines, NOW.date())).splitlines() if "Filter" in step]
+    assert not [step for step in filters if "RLIKE" in step], "only distinct names are matched, not those of all lines"
+
+
+def test_a_credits_step_looks_through_the_lookups_once(spark, scratch):
+    store_table(spark, scratch, "movies", [{"id": 1}])
+    store_table(spark, scratch, "api_responses", [response("movie_credits", 1, {"cast": [{"id": 5, "credit_id": "c"}]})])
+    cat = Catalog(spark, scratch, new_work_dir(spark, "lasting"))
+    statuses, rows = R.credit_rows(cat, "movie_cast", cat.read("movies").select("id"), NOW)
+    assert not [f for df in (statuses, rows) for f in df.inputFiles() if "api_responses" in f]
+    assert _rows(statuses) == [(1, 200, True)] and [r["person_id"] for r in rows.collect()] == [5]
